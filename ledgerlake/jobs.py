@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import marts, questions
+from ledgerlake.plans import marts, profiling, quality, questions
 from ledgerlake.plans.warehouse import session_warehouse
 
 
@@ -192,3 +192,97 @@ def complaint_rate_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def complaints_vs_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions.complaints_vs_churn(_wh(spark, source_dir))
+
+
+# -- data quality and assertions ---------------------------------------------
+def dq_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_duplicate_customers(_wh(spark, source_dir))
+
+
+def dq_email_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_email_quality(_wh(spark, source_dir))
+
+
+def dq_transaction_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_transaction_quality(_wh(spark, source_dir))
+
+
+def dq_account_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_account_reconciliation(_wh(spark, source_dir))
+
+
+def dq_orphan_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan_accounts(_wh(spark, source_dir))
+
+
+def dq_invalid_interest_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_invalid_interest_rates(_wh(spark, source_dir))
+
+
+def dq_invalid_resolution_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_invalid_resolution_days(_wh(spark, source_dir))
+
+
+def dq_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_layer_row_counts(_wh(spark, source_dir))
+
+
+def assertion_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.assertion_suite(_wh(spark, source_dir))
+
+
+# -- profiling and statistics ------------------------------------------------
+def duplicate_key_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_key_listing(_wh(spark, source_dir))
+
+
+def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.conflicting_duplicates(_wh(spark, source_dir))
+
+
+def date_shape_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.date_shape_profile(_wh(spark, source_dir))
+
+
+def unparsed_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.unparsed_value_report(_wh(spark, source_dir))
+
+
+def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.category_spelling_variants(_wh(spark, source_dir))
+
+
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.referential_integrity_report(_wh(spark, source_dir))
+
+
+def transactions_outside_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.transactions_outside_calendar(_wh(spark, source_dir))
+
+
+def branch_alias_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.branch_alias_groups(_wh(spark, source_dir))
+
+
+def customer_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.customer_monthly_activity(_wh(spark, source_dir))
+
+
+def channel_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.channel_share_by_month(_wh(spark, source_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_distinct_customers_by_month(_wh(spark, source_dir))
+
+
+def transaction_amount_quantiles_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.transaction_amount_quantiles_by_channel(_wh(spark, source_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.customer_identity_clusters(_wh(spark, source_dir))
+
+
+def validate_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.validate_clean_tables(_wh(spark, source_dir))
