@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import marts, profiling, quality, questions
+from ledgerlake.plans import drops, marts, models, profiling, quality, questions, refresh
 from ledgerlake.plans.warehouse import session_warehouse
+from ledgerlake.sources import drop_lines
+from ledgerlake.sources.sinks import materialize, scratch_root
+from ledgerlake.streaming import drops as stream_drops
 
 
 def _wh(spark: SparkSession, source_dir: str):
@@ -286,3 +289,65 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 def validate_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.validate_clean_tables(_wh(spark, source_dir))
+
+
+# -- drop files ---------------------------------------------------------------
+def parse_drop_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drop_lines.parse_drop_lines(drop_lines.read_lines(spark, source_dir)).records
+
+
+def drop_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drops.drop_file_audit(drop_lines.read_lines(spark, source_dir))
+
+
+def merge_transaction_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the drops into the clean transactions and store the result."""
+    wh = _wh(spark, source_dir)
+    result = drops.merge_transaction_drops(
+        wh.silver("transactions"), drop_lines.read_lines(spark, source_dir), wh.silver("accounts"), wh.loaded_at
+    )
+    return materialize(result.table, f"{scratch_root(spark)}/silver/transactions")
+
+
+# -- layer refresh ------------------------------------------------------------
+def load_bronze_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.load_bronze(spark, source_dir, scratch_root(spark))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_root(spark)
+    refresh.load_bronze(spark, source_dir, root)
+    return refresh.load_silver(spark, root)
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_root(spark)
+    refresh.load_bronze(spark, source_dir, root)
+    refresh.load_silver(spark, root)
+    return refresh.load_gold(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_warehouse(spark, source_dir, scratch_root(spark))
+
+
+# -- streaming ----------------------------------------------------------------
+def streaming_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream every available drop line, then read the current versions."""
+    sink = stream_drops.run_drop_ingest(spark, source_dir, scratch_root(spark))
+    return stream_drops.current_transactions(spark, sink)
+
+
+def streaming_daily_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream every available drop line, then total first arrivals per day and channel."""
+    sink = stream_drops.run_drop_ingest(spark, source_dir, scratch_root(spark))
+    return stream_drops.daily_channel_totals(spark, sink)
+
+
+# -- models -------------------------------------------------------------------
+def loan_default_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.loan_default_scoring(_wh(spark, source_dir)).scored
+
+
+def customer_churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_churn_propensity(_wh(spark, source_dir)).scored

@@ -42,6 +42,7 @@ class Warehouse:
         as_of: str = DEFAULT_AS_OF,
         loaded_at: str = DEFAULT_LOADED_AT,
         bronze: dict[str, DataFrame] | None = None,
+        stored: dict[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
@@ -49,7 +50,8 @@ class Warehouse:
         self.as_of = as_of
         self.loaded_at = loaded_at
         self._bronze = dict(bronze or {})
-        self._tables: dict[str, DataFrame] = {}
+        # Already stored tables by "silver/<entity>" or "gold/<Table>".
+        self._tables: dict[str, DataFrame] = dict(stored or {})
         self._lock = threading.RLock()
 
     # -- bronze ---------------------------------------------------------
