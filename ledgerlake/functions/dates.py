@@ -17,6 +17,25 @@ DATE_PATTERNS = (
     "d MMMM yyyy",
 )
 
+# Text shape each pattern can parse.  A pattern is only tried on text of its
+# shape: a failed parse costs an exception inside the JVM, which dominates
+# the cost of cleaning a column of mixed shapes.
+PATTERN_SHAPES = {
+    "yyyy-M-d": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "d.M.yyyy": r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$",
+    "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "d-MMM-yyyy": r"^[0-9]{1,2}-[A-Za-z]{3,4}-[0-9]{4}$",
+    "d MMM yyyy": r"^[0-9]{1,2} [A-Za-z]{3,4} [0-9]{4}$",
+    "d MMMM yyyy": r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$",
+}
+
+
+def _try_pattern(t: Column, pattern: str) -> Column:
+    shape = PATTERN_SHAPES.get(pattern)
+    parsed = F.try_to_date(t, pattern)
+    return parsed if shape is None else F.when(t.rlike(shape), parsed)
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,7 +48,7 @@ def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Co
     ``try_to_date`` keeps ANSI mode from raising on them.
     """
     t = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
+    return F.coalesce(*[_try_pattern(t, p) for p in patterns])
 
 
 def date_shape(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
@@ -40,7 +59,7 @@ def date_shape(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Co
     t = F.trim(_col(c))
     expr = F.when(t.isNull() | (t == ""), F.lit("missing"))
     for p in patterns:
-        expr = expr.when(F.try_to_date(t, p).isNotNull(), F.lit(p))
+        expr = expr.when(_try_pattern(t, p).isNotNull(), F.lit(p))
     return expr.otherwise(F.lit("unparsed"))
 
 

@@ -97,9 +97,9 @@ def loan_default_scoring(wh: Warehouse) -> ScoredModel:
     """Fit default on closed loans (Paid Off or Defaulted); score Active loans."""
     features, numeric = _with_missing_flags(loan_features(wh), LOAN_NUMERIC)
     status = F.lower(F.col("loan_status"))
-    features = features.withColumns({c: _category(c) for c in ("loan_type", "employment_status")})
+    features = features.withColumns({f"{c}_cat": _category(c) for c in ("loan_type", "employment_status")})
     closed = features.filter(status.isin("defaulted", "paid off")).withColumn("label", (status == "defaulted").cast("double"))
-    model = _pipeline(numeric, ["loan_type", "employment_status"]).fit(closed)
+    model = _pipeline(numeric, ["loan_type_cat", "employment_status_cat"]).fit(closed)
     active = features.filter(status == "active")
     scored = _probability(model.transform(active)).select(
         "loan_id", "customer_id", "loan_type", "loan_amount", "interest_rate", F.col("_p").alias("default_probability")

@@ -36,6 +36,7 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators import conform_case, dedup_by_key, flag_exists, survivor_order
 from ledgerlake.schemas import CONFORMED_COLUMNS, KEYS, RAW_COLUMNS
+from ledgerlake.sources.sinks import materialize
 
 
 class CleanResult(NamedTuple):
@@ -189,19 +190,43 @@ def dedup_raw(raw: DataFrame, entity: str) -> DataFrame:
     return dedup_by_key(keyed, "_key", survivor_order(others)).drop("_key")
 
 
-def silver_table(raw: DataFrame, entity: str, loaded_at: str, accounts: DataFrame | None = None) -> CleanResult:
-    """Clean one entity: dedup, clean columns, flags, conform."""
-    survivors = dedup_raw(raw, entity)
-    clean = CLEANERS[entity](survivors, loaded_at)
+def prepare(raw: DataFrame, entity: str, loaded_at: str) -> DataFrame:
+    """Deduplicated, cleaned rows of ``entity`` before flags and CONFORM."""
+    return CLEANERS[entity](dedup_raw(raw, entity), loaded_at)
+
+
+def finish(prepared: DataFrame, entity: str, accounts: DataFrame | None = None) -> DataFrame:
+    """Add the account flag (transactions) and conform grouped text columns.
+
+    ``prepared`` should be stored: the flag and each spelling map read it
+    again, and a stored copy turns those reads into column-pruned scans.
+    """
+    clean = prepared
     if entity == "transactions":
         if accounts is None:
             raise ValueError("silver transactions need the clean accounts")
         order = clean.columns
         clean = flag_exists(clean, accounts, "account_id", "is_valid_account")
-        order = order[:-1] + ["is_valid_account", "dwh_create_date"]
-        clean = clean.select(*order)
-    clean = conform_case(clean, CONFORMED_COLUMNS[entity])
-    return CleanResult(clean, quarantine_rows(raw, entity))
+        clean = clean.select(*order[:-1], "is_valid_account", "dwh_create_date")
+    return conform_case(clean, CONFORMED_COLUMNS[entity])
+
+
+def silver_table(
+    raw: DataFrame,
+    entity: str,
+    loaded_at: str,
+    accounts: DataFrame | None = None,
+    stage_path: str | None = None,
+) -> CleanResult:
+    """Clean one entity: dedup, clean columns, flags, conform.
+
+    With ``stage_path`` the deduplicated rows are written there once before
+    the flag and CONFORM joins read them.
+    """
+    prepared = prepare(raw, entity, loaded_at)
+    if stage_path is not None:
+        prepared = materialize(prepared, stage_path)
+    return CleanResult(finish(prepared, entity, accounts), quarantine_rows(raw, entity))
 
 
 def silver_branches(raw: DataFrame, loaded_at: str) -> CleanResult:

@@ -62,15 +62,11 @@ class Warehouse:
         return self._bronze[entity]
 
     # -- silver ---------------------------------------------------------
-    def _silver_result(self, entity: str) -> silver.CleanResult:
-        raw = self.bronze(entity)
-        if entity == "transactions":
-            return silver.silver_transactions(raw, self.silver("accounts"), self.loaded_at)
-        return silver.silver_table(raw, entity, self.loaded_at)
-
     def silver_plan(self, entity: str) -> DataFrame:
-        """The lazy, unstored plan of a silver table."""
-        return self._silver_result(entity).table
+        """The plan of a silver table; its deduplicated rows are staged first."""
+        accounts = self.silver("accounts") if entity == "transactions" else None
+        stage = f"{self.root}/stage/silver_{entity}"
+        return silver.silver_table(self.bronze(entity), entity, self.loaded_at, accounts, stage).table
 
     def silver(self, entity: str) -> DataFrame:
         """The stored clean table of ``entity``."""
