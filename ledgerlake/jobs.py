@@ -303,10 +303,12 @@ def drop_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_transaction_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the drops into the clean transactions and store the result."""
     wh = _wh(spark, source_dir)
+    root = scratch_root(spark)
     result = drops.merge_transaction_drops(
-        wh.silver("transactions"), drop_lines.read_lines(spark, source_dir), wh.silver("accounts"), wh.loaded_at
+        wh.silver("transactions"), drop_lines.read_lines(spark, source_dir), wh.silver("accounts"), wh.loaded_at,
+        stage_path=f"{root}/stage/merged",
     )
-    return materialize(result.table, f"{scratch_root(spark)}/silver/transactions")
+    return materialize(result.table, f"{root}/silver/transactions")
 
 
 # -- layer refresh ------------------------------------------------------------

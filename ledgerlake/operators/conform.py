@@ -18,24 +18,31 @@ from ledgerlake.operators.joins import hot_from_counts, salted_join
 
 
 def spelling_map(df: DataFrame, column: str) -> DataFrame:
-    """``(_fold, _conformed, _n)``: case-folded value, chosen spelling, rows."""
-    return (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(F.lower(F.col(column)).alias("_fold"))
-        .agg(F.min(column).alias("_conformed"), F.count(F.lit(1)).alias("_n"))
+    """``(_fold, _conformed, _n)``: case-folded value, chosen spelling, rows.
+
+    Two levels: a hash aggregate counts each distinct spelling (partial,
+    map-side), then the small set of spellings is folded by case.  Taking
+    ``min`` of a string directly over all rows would need a sort aggregate.
+    """
+    spellings = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return spellings.groupBy(F.lower(F.col(column)).alias("_fold")).agg(
+        F.min(column).alias("_conformed"), F.sum("_n").alias("_n")
     )
 
 
-def conform_case(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def conform_case(df: DataFrame, columns: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Replace each value of ``columns`` by its conformed spelling.
 
-    The maps are computed from ``df`` itself (conforming one column does not
-    change another), so ``df`` is aggregated once per column and read once
-    on the data path.  NULL stays NULL; the column order is kept.
+    The maps come from ``source`` (default ``df``), which must hold the same
+    values of ``columns``; pass the stored input of a plan so the maps are
+    column-pruned scans rather than re-runs of the plan.  Conforming one
+    column does not change another, so every map is built once and ``df``
+    is read once on the data path.  NULL stays NULL; column order is kept.
     """
     order = df.columns
-    total = df.select(F.count(F.lit(1))).scalar()
-    maps = {c: spelling_map(df, c) for c in columns}
+    base = df if source is None else source
+    total = base.select(F.count(F.lit(1))).scalar()
+    maps = {c: spelling_map(base, c) for c in columns}
     out = df
     for c in columns:
         mapping = maps[c]

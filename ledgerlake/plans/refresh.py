@@ -17,8 +17,8 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerlake.operators.constraints import constraint_violations
 from ledgerlake.plans import marts, quality
 from ledgerlake.plans.warehouse import DEFAULT_AS_OF, DEFAULT_LOADED_AT, GOLD_TABLES, Warehouse
 from ledgerlake.schemas import ENTITIES, KEYS
@@ -79,12 +79,7 @@ def _stored(spark: SparkSession, root: str, layer: str, names) -> dict[str, Data
 
 def validate_table(df: DataFrame, key: str, flags: list[str]) -> list[str]:
     """Constraint violations of a staged table (empty when valid)."""
-    checks = [
-        F.count_if(F.col(key).isNull()).alias("null_key"),
-        (F.count(key) - F.count_distinct(key)).alias("duplicate_key"),
-    ] + [F.count_if(F.col(f).isNull()).alias(f"null_{f}") for f in flags]
-    row = df.agg(*checks).first()
-    return [f"{name}={value}" for name, value in row.asDict().items() if value]
+    return [f"{name}={value}" for name, value in constraint_violations(df, key, flags).items()]
 
 
 def _publish(spark: SparkSession, staged: dict[str, str], root: str, layer: str) -> None:

@@ -208,7 +208,7 @@ def finish(prepared: DataFrame, entity: str, accounts: DataFrame | None = None)
         order = clean.columns
         clean = flag_exists(clean, accounts, "account_id", "is_valid_account")
         clean = clean.select(*order[:-1], "is_valid_account", "dwh_create_date")
-    return conform_case(clean, CONFORMED_COLUMNS[entity])
+    return conform_case(clean, CONFORMED_COLUMNS[entity], source=prepared)
 
 
 def silver_table(
