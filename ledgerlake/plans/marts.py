@@ -89,8 +89,8 @@ def customer_summary(wh: Warehouse, as_reported: bool = False) -> DataFrame:
     loan_factor = _at_least_one("total_accounts") * _at_least_one("total_transactions") * _at_least_one("total_complaints")
     return out.withColumns(
         {
-            "total_transaction_amount": (F.col("total_transaction_amount") * txn_factor.cast("decimal(10,0)")).cast(_MONEY_WIDE),
-            "total_loan_amount": (F.col("total_loan_amount") * loan_factor.cast("decimal(10,0)")).cast(_MONEY_WIDE),
+            "total_transaction_amount": (F.col("total_transaction_amount") * txn_factor.cast("decimal(20,0)")).cast(_MONEY_WIDE),
+            "total_loan_amount": (F.col("total_loan_amount") * loan_factor.cast("decimal(20,0)")).cast(_MONEY_WIDE),
         }
     )
 
@@ -135,7 +135,7 @@ def branch_performance(wh: Warehouse, as_reported: bool = False) -> DataFrame:
         return out
     return out.withColumn(
         "total_transaction_amount",
-        (F.col("total_transaction_amount") * _at_least_one("total_complaints").cast("decimal(10,0)")).cast(_MONEY_WIDE),
+        (F.col("total_transaction_amount") * _at_least_one("total_complaints").cast("decimal(20,0)")).cast(_MONEY_WIDE),
     )
 
 

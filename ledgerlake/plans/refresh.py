@@ -44,11 +44,17 @@ def _report(spark: SparkSession, rows: list[tuple], with_quarantine: bool = Fals
     return spark.createDataFrame(rows, schema)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
 
 
 def load_bronze(spark: SparkSession, source_dir: str, root: str, source_format: str = "parquet") -> DataFrame:
@@ -83,8 +89,19 @@ def validate_table(df: DataFrame, key: str, flags: list[str]) -> list[str]:
 
 
 def _publish(spark: SparkSession, staged: dict[str, str], root: str, layer: str) -> None:
+    """Put validated staged tables in place.
+
+    A table seen for the first time is moved into place (a rename, no data
+    copied); an existing table is replaced by Spark's overwrite of a copy.
+    """
     for name, path in staged.items():
-        spark.read.parquet(path).write.mode("overwrite").parquet(f"{root}/{layer}/{name}")
+        target = f"{root}/{layer}/{name}"
+        fs, target_path = _fs_path(spark, target)
+        if not fs.exists(target_path):
+            fs.mkdirs(target_path.getParent())
+            if fs.rename(_fs_path(spark, path)[1], target_path):
+                continue
+        spark.read.parquet(path).write.mode("overwrite").parquet(target)
 
 
 def load_silver(spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
