@@ -77,9 +77,10 @@ def test_flag_and_orphans(spark):
 
 def test_conform_takes_smallest_spelling(spark):
     df = spark.createDataFrame([("online",), ("Online",), ("ONLINE",), (None,), ("Branch",), ("",)], "c string")
-    assert sorted(map(str, (r.c for r in conform_case(df, ["c"]).collect()))) == sorted(
-        ["ONLINE", "ONLINE", "ONLINE", "None", "Branch", ""]
-    )
+    want = sorted(["ONLINE", "ONLINE", "ONLINE", "None", "Branch", ""])
+    assert sorted(map(str, (r.c for r in conform_case(df, ["c"]).collect()))) == want
+    # Past the broadcast bound the same map is applied through salted buckets.
+    assert sorted(map(str, (r.c for r in conform_case(df, ["c"], max_broadcast=0).collect()))) == want
 
 
 def test_dedup_survivor_is_smallest_with_nulls_last(spark):
