@@ -353,3 +353,12 @@ def loan_default_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_churn_propensity(_wh(spark, source_dir)).scored
+
+
+# -- further reports ----------------------------------------------------------
+def transaction_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.transaction_type_mix(_wh(spark, source_dir))
+
+
+def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.dormant_accounts(_wh(spark, source_dir))

@@ -365,3 +365,39 @@ def complaints_vs_churn(wh: Warehouse, months: int = 6) -> DataFrame:
         .withColumn("churn_rate", F.col("churned_count").cast("double") / F.col("customer_count").cast("double"))
         .orderBy("complaint_group")
     )
+
+
+def transaction_type_mix(wh: Warehouse) -> DataFrame:
+    """Per calendar month and standardised type: count, amount and share of the month.
+
+    Shows how the synonym groups (Withdrawal, Deposit, Debit, Credit,
+    Transfer) and the other types move over time.  Facts are rolled up per
+    day and type before the broadcast calendar join.
+    """
+    per_day = wh.fact_transactions.groupBy("DateKey", "TransactionType").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("amount")
+    )
+    calendar = wh.dim_date.select("DateKey", "Year", "Month")
+    monthly = (
+        per_day.join(F.broadcast(calendar), "DateKey", "inner")
+        .groupBy("Year", "Month", "TransactionType")
+        .agg(F.sum("n").alias("transaction_count"), _money_sum("amount", "total_amount"))
+    )
+    return share_of_total(monthly, "transaction_count", "share_of_month", ("Year", "Month"))
+
+
+def dormant_accounts(wh: Warehouse, months: int = 6) -> DataFrame:
+    """Active accounts with no in-calendar transaction in the last ``months``.
+
+    The reference date is the latest in-calendar transaction date; an
+    Active account whose last transaction is before that date minus
+    ``months`` months, or that never transacted, is dormant.
+    ``last_transaction_date`` is NULL for accounts that never transacted.
+    """
+    per_account = in_calendar(wh, wh.fact_transactions).groupBy("AccountKey").agg(F.max("DateKey").alias("last_key"))
+    reference = date_from_key(per_account.select(F.max("last_key")).scalar())
+    cutoff = F.add_months(reference, -months)
+    active = wh.dim_account.filter(_active()).select("AccountKey", "account_id", "CustomerKey", "BranchKey")
+    joined = active.join(per_account, "AccountKey", "left").withColumn("last_transaction_date", date_from_key("last_key"))
+    dormant = F.col("last_key").isNull() | F.coalesce(F.col("last_transaction_date") < cutoff, F.lit(False))
+    return joined.filter(dormant).select("AccountKey", "account_id", "CustomerKey", "BranchKey", "last_transaction_date")

@@ -712,3 +712,20 @@ REFRESH_WAREHOUSE_SQL = _q(_BRONZE_ROWS + "\nUNION ALL\n" + _union_all([
 def reference_sql(name: str) -> str:
     """The reference statement of the report ``name``."""
     return globals()[f"{name.upper()}_SQL"]
+
+# -- further reports --------------------------------------------------------------------------
+TRANSACTION_TYPE_MIX_SQL = _q("""
+SELECT Year, Month, TransactionType, transaction_count, total_amount,
+       CAST(transaction_count AS DOUBLE) / sum(transaction_count) OVER (PARTITION BY Year, Month) AS share_of_month
+FROM (SELECT d.Year, d.Month, f.TransactionType, count(*) AS transaction_count,
+             CAST(sum(f.Amount) AS DECIMAL(28,2)) AS total_amount
+      FROM fact_transactions f JOIN dim_date d ON f.DateKey = d.DateKey GROUP BY 1, 2, 3)""")
+
+DORMANT_ACCOUNTS_SQL = _q("""
+SELECT a.AccountKey, a.account_id, a.CustomerKey, a.BranchKey,
+       CAST(strptime(CAST(l.last_key AS VARCHAR), '%Y%m%d') AS DATE) AS last_transaction_date
+FROM dim_account a
+LEFT JOIN (SELECT AccountKey, max(DateKey) AS last_key FROM in_cal GROUP BY AccountKey) l ON a.AccountKey = l.AccountKey
+WHERE lower(a.account_status) = 'active'
+  AND (l.last_key IS NULL
+       OR CAST(strptime(CAST(l.last_key AS VARCHAR), '%Y%m%d') AS DATE) < (SELECT cutoff FROM churn_ref))""")
