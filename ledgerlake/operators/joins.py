@@ -7,6 +7,10 @@ table to one task.  :func:`salted_join` spreads the rows of each hot key over
 same buckets; cold keys keep bucket 0.  The big side is read once, and the
 replicated rows are bounded by ``HOT_KEY_LIMIT * SALTS``.  NULL keys, which
 never match but would all hash to one partition, are spread the same way.
+
+The hot keys are found with one partial aggregate and brought to the driver
+as a list: it holds at most ``HOT_KEY_LIMIT`` keys by construction, and as a
+literal set it tags rows without another join.
 """
 
 from __future__ import annotations
@@ -32,28 +36,34 @@ def hot_keys(df: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> DataFrame:
     return hot_from_counts(counts, key, "_n", df.select(F.count(F.lit(1))).scalar(), limit)
 
 
+def hot_key_values(hot: DataFrame, key: str, limit: int = HOT_KEY_LIMIT) -> list:
+    """The hot keys as a list; more than ``limit`` would break the bound."""
+    values = [r[0] for r in hot.select(key).limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"more than {limit} hot keys")
+    return values
+
+
 def hot_from_counts(counts: DataFrame, key: str, count_col: str, total, limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """Keys of a per-key count table holding more than ``1/limit`` of ``total``."""
     return counts.filter(F.col(count_col) * F.lit(limit) > total).select(key)
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame, salts: int = SALTS) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot, salts: int = SALTS) -> DataFrame:
     """Equi-join on ``key`` with the rows of ``hot`` keys spread over buckets.
 
     ``small`` must hold at most one row per key; ``hot`` is a bounded key
-    list (see :func:`hot_keys`).  ``how`` is ``'left'`` or ``'inner'``.
+    list, or a DataFrame of one (see :func:`hot_keys`).  ``how`` is
+    ``'left'`` or ``'inner'``.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    flags = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
-    big_salted = (
-        big.join(flags, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(flags, key, "left").withColumn("_salt", F.explode(buckets)).drop("_hot")
+    values = hot if isinstance(hot, list) else hot_key_values(hot, key)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    is_hot = F.col(key).isin(values) if values else F.lit(False)
+    big_salted = big.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), spread).otherwise(F.lit(0)))
+    buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.withColumn("_salt", F.explode(buckets))
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
 
 
