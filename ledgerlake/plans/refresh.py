@@ -116,8 +116,11 @@ def load_silver(spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_
         if problems:
             raise ValidationError(f"silver {entity}: {', '.join(problems)}")
         staged[entity] = f"{stage}/silver/{entity}"
-        rows.append(("silver", entity, table.count(), wh.quarantine(entity).count()))
+        quarantine = wh.quarantine(entity)
+        quarantine.write.mode("overwrite").parquet(f"{stage}/quarantine/{entity}")
+        rows.append(("silver", entity, table.count(), spark.read.parquet(f"{stage}/quarantine/{entity}").count()))
     _publish(spark, staged, root, "silver")
+    _publish(spark, {e: f"{stage}/quarantine/{e}" for e in staged}, root, "quarantine")
     _remove_own_folder(spark, stage)
     return _report(spark, rows, with_quarantine=True)
 
@@ -146,6 +149,32 @@ def load_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Dat
     return _report(spark, rows)
 
 
+def merge_drops(spark: SparkSession, root: str, lines: DataFrame, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
+    """Upsert drop-file lines into the stored clean transactions under ``root``.
+
+    The merged table is staged and validated, then replaces
+    ``silver/transactions``; bad lines and records without an id go to
+    ``quarantine/drop_lines`` and ``quarantine/drop_null_keys``.  Merging the
+    same drops again leaves the table unchanged.
+    """
+    from ledgerlake.plans.drops import merge_transaction_drops
+
+    stage = f"{root}/_staging/{uuid.uuid4().hex}"
+    base = spark.read.parquet(f"{root}/silver/transactions")
+    accounts = spark.read.parquet(f"{root}/silver/accounts")
+    result = merge_transaction_drops(base, lines, accounts, loaded_at, stage_path=f"{stage}/merged")
+    result.table.write.parquet(f"{stage}/silver/transactions")
+    problems = validate_table(spark.read.parquet(f"{stage}/silver/transactions"), "transaction_id", ["is_valid_account"])
+    if problems:
+        raise ValidationError(f"merged transactions: {', '.join(problems)}")
+    result.bad_lines.write.parquet(f"{stage}/quarantine/drop_lines")
+    result.null_keys.write.parquet(f"{stage}/quarantine/drop_null_keys")
+    _publish(spark, {"transactions": f"{stage}/silver/transactions"}, root, "silver")
+    _publish(spark, {n: f"{stage}/quarantine/{n}" for n in ("drop_lines", "drop_null_keys")}, root, "quarantine")
+    _remove_own_folder(spark, stage)
+    return spark.read.parquet(f"{root}/silver/transactions")
+
+
 def stored_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, loaded_at: str = DEFAULT_LOADED_AT) -> Warehouse:
     """A read-only warehouse over the tables stored under ``root``."""
     stored = _stored(spark, root, "silver", ENTITIES)

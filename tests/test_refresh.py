@@ -37,3 +37,17 @@ def test_failed_validation_leaves_previous_tables(spark, sf001, scratch, monkeyp
     with pytest.raises(refresh.ValidationError):
         refresh.load_silver(spark, root, loaded_at="2030-01-01 00:00:00")
     assert _snapshot(spark, root, "silver", refresh.LOAD_ORDER) == before
+
+
+def test_merging_the_same_drops_twice_changes_nothing(spark, sf001, scratch):
+    from ledgerlake.sources.drop_lines import read_lines
+
+    root = f"{scratch}/wh"
+    refresh.load_bronze(spark, sf001, root)
+    refresh.load_silver(spark, root)
+    before = spark.read.parquet(f"{root}/silver/transactions").count()
+    once = sorted(map(tuple, refresh.merge_drops(spark, root, read_lines(spark, sf001)).collect()), key=str)
+    twice = sorted(map(tuple, refresh.merge_drops(spark, root, read_lines(spark, sf001)).collect()), key=str)
+    assert once == twice and len(once) > before
+    assert spark.read.parquet(f"{root}/quarantine/drop_lines").count() > 0
+    assert spark.read.parquet(f"{root}/quarantine/transactions").count() == 0
