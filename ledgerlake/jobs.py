@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import drops, marts, models, profiling, quality, questions, refresh
 from ledgerlake.plans.warehouse import session_warehouse
+from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources import drop_lines
+from ledgerlake.sources.extracts import read_extract
 from ledgerlake.sources.sinks import materialize, scratch_root
 from ledgerlake.streaming import drops as stream_drops
 
@@ -317,16 +319,15 @@ def load_bronze_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_root(spark)
-    refresh.load_bronze(spark, source_dir, root)
-    return refresh.load_silver(spark, root)
+    """Rebuild the clean tables from the raw extracts into a fresh folder."""
+    bronze = {e: read_extract(spark, source_dir, e) for e in ENTITIES}
+    return refresh.load_silver(spark, scratch_root(spark), bronze=bronze)
 
 
 def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_root(spark)
-    refresh.load_bronze(spark, source_dir, root)
-    refresh.load_silver(spark, root)
-    return refresh.load_gold(spark, root)
+    """Rebuild the star schema from the session's clean tables into a fresh folder."""
+    wh = _wh(spark, source_dir)
+    return refresh.load_gold(spark, scratch_root(spark), silver={e: wh.silver(e) for e in ENTITIES})
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,10 +104,17 @@ def _publish(spark: SparkSession, staged: dict[str, str], root: str, layer: str)
         spark.read.parquet(path).write.mode("overwrite").parquet(target)
 
 
-def load_silver(spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
-    """Rebuild the six clean tables from stored bronze; accounts before transactions."""
+def load_silver(
+    spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_AT, bronze: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rebuild the six clean tables; accounts before transactions.
+
+    Reads the stored bronze tables under ``root`` unless ``bronze`` gives
+    the raw extracts directly.
+    """
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
-    wh = Warehouse(spark, source_dir=root, root=stage, loaded_at=loaded_at, bronze=_stored_bronze(spark, root))
+    raw = bronze if bronze is not None else _stored_bronze(spark, root)
+    wh = Warehouse(spark, source_dir=root, root=stage, loaded_at=loaded_at, bronze=raw)
     rows, staged = [], {}
     for entity in LOAD_ORDER:
         table = wh.silver(entity)
@@ -125,16 +132,18 @@ def load_silver(spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_
     return _report(spark, rows, with_quarantine=True)
 
 
-def load_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the star schema from stored silver; dimensions before facts.
+def load_gold(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, silver: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rebuild the star schema from the clean tables; dimensions before facts.
 
-    The calendar is written only when it is missing or empty.
+    Reads the stored silver tables under ``root`` unless ``silver`` gives
+    them by entity.  The calendar is written only when it is missing or
+    empty.
     """
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
-    wh = Warehouse(
-        spark, source_dir=root, root=stage, as_of=as_of,
-        bronze=_stored_bronze(spark, root), stored=_stored(spark, root, "silver", ENTITIES),
-    )
+    clean = {f"silver/{e}": df for e, df in silver.items()} if silver is not None else _stored(spark, root, "silver", ENTITIES)
+    wh = Warehouse(spark, source_dir=root, root=stage, as_of=as_of, stored=clean)
     calendar = write_if_empty(wh.gold_plan("DimDate"), f"{root}/gold/DimDate")
     rows, staged = [("gold", "DimDate", calendar.count())], {}
     for name in GOLD_TABLES[1:]:
