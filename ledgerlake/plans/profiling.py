@@ -125,9 +125,11 @@ def unparsed_value_report(wh: Warehouse) -> DataFrame:
 
 
 def pre_conform_table(wh: Warehouse, entity: str) -> DataFrame:
-    """A clean table after dedup, trimming and defaults, before CONFORM."""
-    survivors = silver_jobs.dedup_raw(wh.bronze(entity), entity)
-    return silver_jobs.CLEANERS[entity](survivors, wh.loaded_at)
+    """A clean table after dedup, trimming and defaults, before CONFORM.
+
+    These are the warehouse's stored staging rows, so no dedup is re-run.
+    """
+    return wh.prepared(entity)
 
 
 def category_spelling_variants(wh: Warehouse) -> DataFrame:

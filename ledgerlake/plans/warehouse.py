@@ -62,11 +62,19 @@ class Warehouse:
         return self._bronze[entity]
 
     # -- silver ---------------------------------------------------------
+    def prepared(self, entity: str) -> DataFrame:
+        """Stored deduplicated, cleaned rows of ``entity`` before flags and CONFORM."""
+        name = f"stage/silver_{entity}"
+        with self._lock:
+            if name not in self._tables:
+                plan = silver.prepare(self.bronze(entity), entity, self.loaded_at)
+                self._tables[name] = materialize(plan, f"{self.root}/{name}")
+            return self._tables[name]
+
     def silver_plan(self, entity: str) -> DataFrame:
-        """The plan of a silver table; its deduplicated rows are staged first."""
+        """The plan of a silver table over its staged, deduplicated rows."""
         accounts = self.silver("accounts") if entity == "transactions" else None
-        stage = f"{self.root}/stage/silver_{entity}"
-        return silver.silver_table(self.bronze(entity), entity, self.loaded_at, accounts, stage).table
+        return silver.finish(self.prepared(entity), entity, accounts)
 
     def silver(self, entity: str) -> DataFrame:
         """The stored clean table of ``entity``."""
