@@ -299,7 +299,7 @@ def parse_drop_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return drops.drop_file_audit(drop_lines.read_lines(spark, source_dir))
+    return drops.drop_file_audit(drop_lines.read_lines(spark, source_dir), f"{scratch_root(spark)}/parsed")
 
 
 def merge_transaction_drops(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,7 +308,7 @@ def merge_transaction_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_root(spark)
     result = drops.merge_transaction_drops(
         wh.silver("transactions"), drop_lines.read_lines(spark, source_dir), wh.silver("accounts"), wh.loaded_at,
-        stage_path=f"{root}/stage/merged",
+        stage_path=f"{root}/stage",
     )
     return materialize(result.table, f"{root}/silver/transactions")
 

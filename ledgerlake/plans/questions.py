@@ -228,7 +228,11 @@ def customer_regions(wh: Warehouse) -> DataFrame:
         wh.dim_account.filter(F.col("CustomerKey").isNotNull() & F.col("BranchKey").isNotNull())
         .select("CustomerKey", "BranchKey")
         .join(wh.dim_branch.select("BranchKey", "region"), "BranchKey", "inner")
+        .select("CustomerKey", "region")
+        .distinct()
     )
+    # Distinct pairs first (a hash aggregate), so the ordered pick per
+    # customer only sees each region once.
     return linked.groupBy("CustomerKey").agg(
         F.min_by("region", F.when(F.col("region").isNotNull(), F.struct(F.lower("region"), F.col("region")))).alias("region")
     )

@@ -171,7 +171,7 @@ def merge_drops(spark: SparkSession, root: str, lines: DataFrame, loaded_at: str
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
     base = spark.read.parquet(f"{root}/silver/transactions")
     accounts = spark.read.parquet(f"{root}/silver/accounts")
-    result = merge_transaction_drops(base, lines, accounts, loaded_at, stage_path=f"{stage}/merged")
+    result = merge_transaction_drops(base, lines, accounts, loaded_at, stage_path=f"{stage}/merge")
     result.table.write.parquet(f"{stage}/silver/transactions")
     problems = validate_table(spark.read.parquet(f"{stage}/silver/transactions"), "transaction_id", ["is_valid_account"])
     if problems:
