@@ -36,6 +36,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+# Largest repeated-key list that is broadcast; checked by counting it.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def repeated_key_rows(raw: DataFrame, key: str) -> DataFrame:
+    """Raw rows (with ``key_value``) whose normalised key occurs more than once.
+
+    The repeated keys come from a key-only partial aggregate.  When there
+    are at most ``MAX_BROADCAST_KEYS`` of them they are broadcast, so only
+    the repeated rows are shuffled with all their columns; otherwise the
+    semi join shuffles on the key.
+    """
+    keyed = raw.withColumn("key_value", normalize_key(key)).filter(F.col("key_value").isNotNull())
+    repeated = keyed.groupBy("key_value").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("key_value")
+    if repeated.count() <= MAX_BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return keyed.join(repeated, "key_value", "left_semi")
+
+
 def duplicate_key_listing(wh: Warehouse) -> DataFrame:
     """Normalised keys occurring in two or more raw rows, per extract.
 
@@ -44,17 +63,14 @@ def duplicate_key_listing(wh: Warehouse) -> DataFrame:
     """
     frames = []
     for entity in ENTITIES:
-        raw = wh.bronze(entity)
         per_variant = (
-            raw.withColumn("key_value", normalize_key(KEYS[entity]))
-            .filter(F.col("key_value").isNotNull())
+            repeated_key_rows(wh.bronze(entity), KEYS[entity])
             .groupBy("key_value", *RAW_COLUMNS[entity])
             .agg(F.count(F.lit(1)).alias("n"))
         )
         frames.append(
             per_variant.groupBy("key_value")
             .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("variant_count"))
-            .filter("row_count > 1")
             .select(F.lit(entity).alias("table_name"), "key_value", "row_count", "variant_count")
         )
     return _union(frames)
@@ -64,10 +80,9 @@ def conflicting_duplicates(wh: Warehouse) -> DataFrame:
     """For repeated keys, each non-key column whose raw values disagree."""
     frames = []
     for entity in ("customers", "accounts", "transactions", "loans", "complaints"):
-        raw = wh.bronze(entity).withColumn("key_value", normalize_key(KEYS[entity])).filter(F.col("key_value").isNotNull())
-        repeated = raw.groupBy("key_value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key_value")
         others = [c for c in RAW_COLUMNS[entity] if c != KEYS[entity]]
-        long = raw.join(repeated, "key_value", "left_semi").unpivot("key_value", others, "column_name", "value")
+        rows = repeated_key_rows(wh.bronze(entity), KEYS[entity])
+        long = rows.unpivot("key_value", others, "column_name", "value")
         frames.append(
             long.groupBy("key_value", "column_name")
             .agg((F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"))

@@ -41,3 +41,13 @@ def test_mart_totals_reconcile_with_facts(spark, sf001):
     assert tuple(summary) == tuple(facts)
     branches = marts.branch_performance(wh).agg(F.sum("total_accounts")).first()[0]
     assert branches == wh.dim_account.filter("BranchKey IS NOT NULL").count()
+
+
+def test_repeated_keys_same_with_or_without_broadcast(spark, sf001, monkeypatch):
+    from ledgerlake.plans import profiling
+
+    wh = Warehouse(spark, sf001)
+    broadcast = sorted(map(tuple, profiling.duplicate_key_listing(wh).collect()))
+    monkeypatch.setattr(profiling, "MAX_BROADCAST_KEYS", 0)
+    shuffled = sorted(map(tuple, profiling.duplicate_key_listing(wh).collect()))
+    assert broadcast == shuffled and len(broadcast) > 0
