@@ -43,6 +43,7 @@ class Warehouse:
         loaded_at: str = DEFAULT_LOADED_AT,
         bronze: dict[str, DataFrame] | None = None,
         stored: dict[str, DataFrame] | None = None,
+        keyed_views: bool = False,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
@@ -53,6 +54,10 @@ class Warehouse:
         # Already stored tables by "silver/<entity>" or "gold/<Table>".
         self._tables: dict[str, DataFrame] = dict(stored or {})
         self._lock = threading.RLock()
+        # Serve keyed gold tables as views over their stored, sorted copy
+        # (the key is the partition offset plus the row position) instead of
+        # writing each table a second time.
+        self.keyed_views = keyed_views
 
     # -- bronze ---------------------------------------------------------
     def bronze(self, entity: str) -> DataFrame:
@@ -117,6 +122,8 @@ class Warehouse:
             if key not in self._tables:
                 if name == "DimDate":
                     self._tables[key] = gold.dim_date(self.spark)
+                elif self.keyed_views:
+                    self._tables[key] = self.gold_plan(name)
                 else:
                     self._tables[key] = materialize(self.gold_plan(name), f"{self.root}/{key}")
             return self._tables[key]
@@ -182,6 +189,6 @@ def session_warehouse(
     with _SESSION_LOCK:
         wh = _SESSION_WAREHOUSES.get(key)
         if wh is None:
-            wh = Warehouse(spark, source_dir, as_of=as_of, loaded_at=loaded_at)
+            wh = Warehouse(spark, source_dir, as_of=as_of, loaded_at=loaded_at, keyed_views=True)
             _SESSION_WAREHOUSES[key] = wh
         return wh
