@@ -363,3 +363,7 @@ def transaction_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions.dormant_accounts(_wh(spark, source_dir))
+
+
+def loan_maturity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return questions.loan_maturity_profile(_wh(spark, source_dir))

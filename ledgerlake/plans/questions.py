@@ -405,3 +405,17 @@ def dormant_accounts(wh: Warehouse, months: int = 6) -> DataFrame:
     joined = active.join(per_account, "AccountKey", "left").withColumn("last_transaction_date", date_from_key("last_key"))
     dormant = F.col("last_key").isNull() | F.coalesce(F.col("last_transaction_date") < cutoff, F.lit(False))
     return joined.filter(dormant).select("AccountKey", "account_id", "CustomerKey", "BranchKey", "last_transaction_date")
+
+
+def loan_maturity_profile(wh: Warehouse) -> DataFrame:
+    """Active loans by year of maturity and loan type: count and amount.
+
+    Reads the clean loans, so loans without a start date count; loans
+    without a parsed end date have no maturity year and are left out.
+    """
+    loans = wh.silver("loans").filter(_active("loan_status") & F.col("loan_end_date").isNotNull())
+    return (
+        loans.groupBy(F.year("loan_end_date").alias("maturity_year"), "loan_type")
+        .agg(F.count(F.lit(1)).alias("loan_count"), _money_sum("loan_amount", "total_loan_amount"))
+        .orderBy("maturity_year", "loan_type")
+    )

@@ -729,3 +729,9 @@ LEFT JOIN (SELECT AccountKey, max(DateKey) AS last_key FROM in_cal GROUP BY Acco
 WHERE lower(a.account_status) = 'active'
   AND (l.last_key IS NULL
        OR CAST(strptime(CAST(l.last_key AS VARCHAR), '%Y%m%d') AS DATE) < (SELECT cutoff FROM churn_ref))""")
+
+LOAN_MATURITY_PROFILE_SQL = _q("""
+SELECT CAST(year(loan_end_date) AS INTEGER) AS maturity_year, loan_type, count(*) AS loan_count,
+       CAST(sum(loan_amount) AS DECIMAL(28,2)) AS total_loan_amount
+FROM silver_loans WHERE lower(loan_status) = 'active' AND loan_end_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2""")
