@@ -133,28 +133,31 @@ def central(buckets: pa.Array) -> pa.Array:
         signatures = _signatures(rows)
         usual = np.array([np.bincount(column, minlength=256).argmax() for column in signatures.T])
         score = (signatures == usual).mean(axis=1)
-        found.append({**rows[int(score.argmax())], "score": float(score.max())})
-    return pa.array(found, pa.struct([("id", pa.int64()), ("bytes", pa.binary()), ("score", pa.float64())]))
+        found.append({"id": rows[int(score.argmax())]["id"], "score": float(score.max())})
+    return pa.array(found, pa.struct([("id", pa.int64()), ("score", pa.float64())]))
 
 
-def bucket_links(rows: DataFrame) -> DataFrame:
-    """Tree links (a, b) of all buckets of ``rows`` (key, id, bytes)."""
+def bucket_links(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Tree links (a, b) of all buckets of ``rows`` (key, id), with ``signatures`` (id, bytes).
+
+    Signatures join only the rows that share a bucket, which keeps what moves small.
+    """
     trees = F.arrow_udf(tree_links, "array<struct<a: long, b: long>>")
-    centre = F.arrow_udf(central, "struct<id: long, bytes: binary, score: double>")
+    centre = F.arrow_udf(central, "struct<id: long, score: double>")
+    members = F.collect_list(F.struct("id", "bytes")).alias("members")
     counts = stage(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    placed = join_counted(rows, counts, ["key"]).select("key", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "bytes", "n")
-    members = F.collect_list(F.struct("id", "bytes")).alias("members")
+    placed = join_counted(rows, counts, ["key"]).select("key", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "n")
     further = None
     if not counts.filter(F.col("n") > BLOCK).isEmpty():
-        centres = placed.filter(F.col("n") > BLOCK).groupBy("key", "block").agg(members)
+        centres = placed.filter(F.col("n") > BLOCK).join(signatures, "id").groupBy("key", "block").agg(members)
         centres = stage(centres.select("key", "block", centre("members").alias("c")).select("key", "block", "c.*"))
         rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "id"))
-        hubs = centres.withColumn("rank", rank).filter(F.col("rank") <= HUBS).select("key", "id", "bytes")
-        shared = centres.select("key", "block").join(hubs, "key").select("key", "block", "id", "bytes", F.lit(0).alias("n"))
-        placed = placed.unionByName(shared)
-        further = bucket_links(centres.select("key", "id", "bytes"))
-    links = placed.groupBy("key", "block").agg(members).select(F.explode(trees("members")).alias("l")).select("l.*")
+        hubs = centres.withColumn("rank", rank).filter(F.col("rank") <= HUBS).select("key", "id")
+        placed = placed.drop("n").unionByName(centres.select("key", "block").join(hubs, "key"))
+        further = bucket_links(centres.select("key", "id"), signatures)
+    grouped = placed.join(signatures, "id").groupBy("key", "block").agg(members)
+    links = grouped.select(F.explode(trees("members")).alias("l")).select("l.*")
     return links if further is None else links.unionByName(further)
 
 
@@ -216,7 +219,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sketches = stage(texts.select("id", sketched("text").alias("s")).select("id", "s.*"))
     same = sketches.filter("words IS NOT NULL AND id IS NOT NULL").groupBy("words")
     distinct = stage(same.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes")))
-    links = stage(bucket_links(distinct.select(F.explode("bands").alias("key"), "id", "bytes")).distinct())
+    links = stage(bucket_links(distinct.select(F.explode("bands").alias("key"), "id"), distinct.select("id", "bytes")).distinct())
     labels = components(verified(links, texts))
     classes = distinct.join(labels, "id", "left").select("words", "n", F.coalesce("label", "id").alias("class_id"), "label")
     classes = stage(classes.filter("n > 1 OR label IS NOT NULL").drop("label"))
