@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("root")
     p.add_argument("--as-of", default=None)
     p.add_argument("--loaded-at", default=None)
+    p.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     p = sub.add_parser("report")
     p.add_argument("name", choices=report_names())
     p.add_argument("source")
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
 
         try:
             report = refresh.refresh_warehouse(
-                spark, args.source, args.root, args.as_of or DEFAULT_AS_OF, args.loaded_at or DEFAULT_LOADED_AT
+                spark, args.source, args.root, args.as_of or DEFAULT_AS_OF, args.loaded_at or DEFAULT_LOADED_AT,
+                source_format=args.format,
             )
         except quality.AssertionFailure as exc:
             print(f"assertions failed: {exc}", file=sys.stderr)

@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted as numbers (after trimming spaces).
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -181,16 +181,17 @@ def referential_integrity_report(wh: Warehouse) -> DataFrame:
     """Missing and dangling references for every foreign key."""
     frames = []
     for relation, child, col, parent, pkey in RELATIONS:
-        refs = wh.silver(child).select(F.col(col).alias("ref"))
+        # One row per value, so that a value held by many rows does not burden the join.
+        refs = wh.silver(child).groupBy(F.col(col).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
         ids = wh.silver(parent).select(F.col(pkey).alias("ref")).distinct().withColumn("_found", F.lit(True))
-        flagged = skew_safe_join(refs, ids, "ref", "left")
+        flagged = refs.join(ids, "ref", "left")
         orphan = F.col("ref").isNotNull() & F.col("_found").isNull()
         frames.append(
             flagged.agg(
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count_if(F.col("ref").isNull()).alias("null_refs"),
-                F.count_if(orphan).alias("orphan_refs"),
-                F.count_distinct(F.when(orphan, F.col("ref"))).alias("distinct_orphan_ids"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows"),
+                F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"),
+                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_refs"),
+                F.count_if(orphan).alias("distinct_orphan_ids"),
             ).select(F.lit(relation).alias("relation"), "*")
         )
     return _union(frames)

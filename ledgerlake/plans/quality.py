@@ -64,8 +64,9 @@ def dq_account_reconciliation(wh: Warehouse) -> DataFrame:
 def dq_orphan_accounts(wh: Warehouse) -> DataFrame:
     """Clean accounts whose customer is NULL or unknown."""
     ids = wh.silver("customers").select("customer_id")
-    orphans = wh.silver("accounts").select("customer_id").join(ids, "customer_id", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_account_count"))
+    holders = wh.silver("accounts").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = holders.join(ids, "customer_id", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_account_count"))
 
 
 def dq_invalid_interest_rates(wh: Warehouse) -> DataFrame:
@@ -117,7 +118,9 @@ def _repeated_ids(df: DataFrame, key: str) -> Column:
 
 
 def _dangling(child: DataFrame, parent: DataFrame, key: str) -> Column:
-    return _count(child.filter(F.col(key).isNotNull()).select(key).join(parent.select(key), key, "left_anti"))
+    """Child rows whose key has no parent; counted per key first, so a hot key is one row."""
+    counts = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(parent.select(key), key, "left_anti").select(F.sum("n")).scalar()
 
 
 def assertion_checks(wh: Warehouse) -> list[DataFrame]:

@@ -61,12 +61,14 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, source_format:
     """Land the six raw extracts unchanged as all-string bronze tables.
 
     ``source_format`` is ``'parquet'`` (``bank_<entity>.parquet``) or
-    ``'csv'`` (``<entity>.csv`` with a header row).  Returns the load report.
+    ``'csv'`` (``<entity>.csv`` with a header row), whose rejected lines are
+    stored under ``bronze_quarantine``.  Returns the load report.
     """
     rows = []
     for entity in ENTITIES:
         if source_format == "csv":
-            raw = csv_ingest(spark, f"{source_dir.rstrip('/')}/{entity}.csv", entity)
+            raw, rejected = csv_ingest(spark, f"{source_dir.rstrip('/')}/{entity}.csv", entity)
+            rejected.write.mode("overwrite").parquet(f"{root}/bronze_quarantine/{entity}")
         else:
             raw = read_extract(spark, source_dir, entity)
         target = f"{root}/bronze/{entity}"
@@ -201,6 +203,7 @@ def refresh_warehouse(
     as_of: str = DEFAULT_AS_OF,
     loaded_at: str = DEFAULT_LOADED_AT,
     strict: bool = True,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Full refresh: bronze, silver, gold, then the assertion suite.
 
@@ -209,7 +212,7 @@ def refresh_warehouse(
     temporary views, and a failing check raises only after all ten ran.
     Returns the union of the three load reports.
     """
-    bronze = load_bronze(spark, source_dir, root)
+    bronze = load_bronze(spark, source_dir, root, source_format)
     silver = load_silver(spark, root, loaded_at).select("layer", "table_name", "row_count")
     gold = load_gold(spark, root, as_of)
     wh = stored_warehouse(spark, root, as_of, loaded_at)

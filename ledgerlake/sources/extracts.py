@@ -7,8 +7,10 @@ and every value reaches bronze exactly as delivered.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.schemas import EXTRACT_NAMES, RAW_COLUMNS, raw_schema
+from ledgerlake.sources.drop_lines import split_csv_line
 
 
 def read_extract(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
@@ -17,15 +19,23 @@ def read_extract(spark: SparkSession, source_dir: str, entity: str) -> DataFrame
     return spark.read.schema(raw_schema(entity)).parquet(path).select(*RAW_COLUMNS[entity])
 
 
-def csv_ingest(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """A comma-separated UTF-8 extract with a header row, all fields text.
+def csv_ingest(spark: SparkSession, path: str, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejected lines of a UTF-8 extract with a header line, all fields text.
 
-    Fields bind by position to the declared columns.  Rows with the wrong
-    field count are dropped by Spark's ``DROPMALFORMED`` mode rather than
-    silently shifted.
+    Fields bind by position to the declared columns and an empty field is
+    NULL.  A line with another number of fields, or with an unclosed quote, is
+    rejected with its file, text and reason, so both results together hold
+    every line below the header.  Only LF ends a line.
     """
-    return (
-        spark.read.schema(raw_schema(entity))
-        .options(header=True, encoding="UTF-8", mode="DROPMALFORMED", quote='"', escape='"')
-        .csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    header = lines.first()
+    body = lines.filter(F.col("line") != header.line) if header else lines
+    fields, well_formed = split_csv_line(F.col("line"))
+    columns = RAW_COLUMNS[entity]
+    size = F.size("_fields")
+    reason = F.when(~F.col("_ok"), "malformed quoting").when(
+        size != len(columns), F.concat(F.lit(f"expected {len(columns)} fields, found "), size.cast("string"))
     )
+    parsed = body.withColumns({"_fields": fields, "_ok": well_formed}).withColumn("reason", reason)
+    rows = parsed.filter("reason IS NULL").select(*[F.col("_fields")[i].alias(c) for i, c in enumerate(columns)])
+    return rows, parsed.filter("reason IS NOT NULL").select("file_name", "line", "reason")

@@ -40,11 +40,11 @@ CURRENT_COLUMNS = (
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the ``extract_lines*.parquet`` files of ``source_dir`` as they land."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "extract_lines*.parquet")
+    """Stream the ``extract_lines*.parquet`` files, or folders of part files, of ``source_dir``."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/extract_lines*.parquet")
 
 
 def clean_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
