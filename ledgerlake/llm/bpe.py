@@ -264,7 +264,10 @@ def decode_column(spark, ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         own = codec(name)
-        return pa.array([None if x is None else own.decode(x) for x in lists.to_pylist()], pa.binary())
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        sizes = lists.value_lengths().to_pylist()
+        ends = np.cumsum([n or 0 for n in sizes])
+        return pa.array([None if n is None else own.decode(ids[end - n : end].tolist()) for n, end in zip(sizes, ends)], pa.binary())
 
     return decode(ids)
 
