@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-The merge table is compiled into a finite-state transducer over bytes.  Its
-states are the sets of vocabulary tokens that may be growing at a position
-and are determinised when first met; each step puts out the tokens that can
-end there.  A prefix of a piece has exactly one encoding, so exactly one of
-them fits the token before it.  Which tokens stay is certain once none is
-growing across their end, so no lookahead exceeds the longest token.
+The merge table is compiled into a finite-state transducer over bytes.  A
+state holds the vocabulary tokens that may be growing at a position, each with
+the token before it; states are determinised when first met.  A prefix of a
+piece has exactly one encoding, so each step puts out the one token that ends
+the prefix read so far.  Which tokens stay is certain once none is growing
+across their end, so no lookahead exceeds the longest token.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ class Transducer:
         self.right_edges: dict[int, list[tuple[bytes, int]]] = {}
         self.left_edges: dict[int, list[tuple[bytes, int]]] = {}
         self.neighbours: dict[int, bool] = {}
-        self.states, self.number = [()], {(): 0}
-        self.steps: dict[int, tuple[int, tuple]] = {}
+        self.length = {i: len(t) for t, i in ranks.items()}
+        self._forget()
 
     def merge(self, piece: bytes, below: int = NEVER) -> list[bytes]:
         """Apply the merges ranked under ``below`` one by one, lowest first: the definition."""
@@ -117,16 +117,32 @@ class Transducer:
         self.neighbours[before << 32 | token] = fits
         return fits
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple]:
-        """Next state and the tokens that can end here, as (length, id), longest first."""
-        reached = [self.children.get(node << 8 | byte) for node in (*self.states[state], ROOT)]
-        reached = [node for node in reached if node is not None]
-        growing = tuple(node for node in reached if node in self.inner)
-        if growing not in self.number:
-            self.number[growing] = len(self.states)
-            self.states.append(growing)
-        ends = tuple((len(self.bytes_of[t]), t) for t in map(self.token.get, reached) if t is not None)
-        self.steps[state << 8 | byte] = found = (self.number[growing], ends)
+    def _forget(self) -> None:
+        """Start with the first state alone: nothing is growing, no token came before."""
+        self.states = [((), START)]
+        self.number = {self.states[0]: 0}
+        self.steps: dict[int, tuple[int, int]] = {}
+
+    def _step(self, key: int) -> tuple[int, int]:
+        """Next state (shifted by a byte) and the token that ends here, for a shifted state plus a byte."""
+        growing, last = self.states[key >> 8]
+        token, grown = None, []
+        for node, before in (*growing, (ROOT, last)):
+            node = self.children.get(node << 8 | key & 255)
+            if node is None:
+                continue
+            end = self.token.get(node)
+            if token is None and end is not None:
+                fits = self.neighbours.get(before << 32 | end)
+                if fits or fits is None and self._fits(before, end):
+                    token = end
+            if node in self.inner:
+                grown.append((node, before))
+        state = (tuple(grown), token)
+        number = self.number.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        self.steps[key] = found = (number << 8, token)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -134,21 +150,16 @@ class Transducer:
         if whole is not None:
             return [whole]
         if len(self.steps) > MAX_STEPS:
-            self.states, self.number, self.steps = [()], {(): 0}, {}
-        state, last = 0, [START]
-        steps, known = self.steps, self.neighbours
+            self._forget()
+        state, last, known = 0, [], self.steps.get
         for byte in piece:
-            state, ends = steps.get(state << 8 | byte) or self._step(state, byte)
-            for length, token in ends:
-                before = last[-length]
-                fits = known.get(before << 32 | token)
-                if fits or fits is None and self._fits(before, token):
-                    last.append(token)
-                    break
+            state, token = known(state | byte) or self._step(state | byte)
+            last.append(token)
         at, back = len(piece), []
         while at:
-            back.append(last[at])
-            at -= len(self.bytes_of[last[at]])
+            token = last[at - 1]
+            back.append(token)
+            at -= self.length[token]
         return back[::-1]
 
 
