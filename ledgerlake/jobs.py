@@ -25,28 +25,35 @@ def _wh(spark: SparkSession, source_dir: str):
 
 
 # -- silver and gold tables ------------------------------------------------
+def _clean(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """The clean table; rows without a key are stored under ``quarantine`` beside it."""
+    wh = _wh(spark, source_dir)
+    wh.quarantine(entity).write.mode("overwrite").parquet(f"{wh.root}/quarantine/{entity}")
+    return wh.silver(entity)
+
+
 def silver_branches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("branches")
+    return _clean(spark, source_dir, "branches")
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("customers")
+    return _clean(spark, source_dir, "customers")
 
 
 def silver_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("accounts")
+    return _clean(spark, source_dir, "accounts")
 
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("transactions")
+    return _clean(spark, source_dir, "transactions")
 
 
 def silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("loans")
+    return _clean(spark, source_dir, "loans")
 
 
 def silver_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).silver("complaints")
+    return _clean(spark, source_dir, "complaints")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,7 +240,10 @@ def dq_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assertion_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.assertion_suite(_wh(spark, source_dir))
+    """Store the report of all ten checks and return it; raises after storing it when a check failed."""
+    report = f"{scratch_root(spark)}/reports/assertions"
+    quality.run_assertion_suite(_wh(spark, source_dir), report)
+    return spark.read.parquet(report)
 
 
 # -- profiling and statistics ------------------------------------------------
@@ -295,7 +305,11 @@ def validate_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- drop files ---------------------------------------------------------------
 def parse_drop_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return drop_lines.parse_drop_lines(drop_lines.read_lines(spark, source_dir)).records
+    """Parsed records; lines that are none are stored under ``quarantine/drop_lines``."""
+    root = scratch_root(spark)
+    parsed = drop_lines.parse_drop_lines(drop_lines.read_lines(spark, source_dir), f"{root}/parsed")
+    parsed.quarantine.write.parquet(f"{root}/quarantine/drop_lines")
+    return parsed.records
 
 
 def drop_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +324,8 @@ def merge_transaction_drops(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.silver("transactions"), drop_lines.read_lines(spark, source_dir), wh.silver("accounts"), wh.loaded_at,
         stage_path=f"{root}/stage",
     )
+    result.bad_lines.write.parquet(f"{root}/quarantine/drop_lines")
+    result.null_keys.write.parquet(f"{root}/quarantine/drop_null_keys")
     return materialize(result.table, f"{root}/silver/transactions")
 
 

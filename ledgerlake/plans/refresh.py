@@ -9,10 +9,16 @@ run and validated there (key never NULL, no key twice, flags never NULL).
 Only when every table of the layer passes are the stored tables replaced; a
 failed validation raises and leaves the previous tables untouched, and no
 later layer runs.
+
+Replacing moves folders and copies nothing.  The new tables of a run first
+move to ``_ready`` together; a job that finds tables there, left by one that
+was stopped, puts them in place before it starts.  Replaced tables stay under
+``_replaced/<run>`` for going back, until someone removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -90,20 +96,40 @@ def validate_table(df: DataFrame, key: str, flags: list[str]) -> list[str]:
     return [f"{name}={value}" for name, value in constraint_violations(df, key, flags).items()]
 
 
-def _publish(spark: SparkSession, staged: dict[str, str], root: str, layer: str) -> None:
-    """Put validated staged tables in place.
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = _fs_path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_fs_path(spark, source)[1], to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
 
-    A table seen for the first time is moved into place (a rename, no data
-    copied); an existing table is replaced by Spark's overwrite of a copy.
+def finish_publishing(spark: SparkSession, root: str) -> None:
+    """Put every table under ``_ready`` in place; also completes what a stopped job began.
+
+    A table leaves ``_ready`` by the move that puts it in place, so each step
+    can be repeated.
     """
-    for name, path in staged.items():
-        target = f"{root}/{layer}/{name}"
-        fs, target_path = _fs_path(spark, target)
-        if not fs.exists(target_path):
-            fs.mkdirs(target_path.getParent())
-            if fs.rename(_fs_path(spark, path)[1], target_path):
-                continue
-        spark.read.parquet(path).write.mode("overwrite").parquet(target)
+    for run in _folders(spark, f"{root}/_ready"):
+        for layer in _folders(spark, f"{root}/_ready/{run}"):
+            for name in _folders(spark, f"{root}/_ready/{run}/{layer}"):
+                target = f"{root}/{layer}/{name}"
+                fs, hpath = _fs_path(spark, target)
+                if fs.exists(hpath):
+                    _move(spark, target, f"{root}/_replaced/{run}/{layer}/{name}")
+                _move(spark, f"{root}/_ready/{run}/{layer}/{name}", target)
+
+
+def _publish(spark: SparkSession, root: str, stage: str, tables: list[str]) -> None:
+    """Replace ``tables`` (``<layer>/<name>``) under ``root`` by those in ``stage``, all or none."""
+    for table in tables:
+        _move(spark, f"{stage}/{table}", f"{stage}/ready/{table}")
+    _move(spark, f"{stage}/ready", f"{root}/_ready/{time.time_ns()}-{stage.rsplit('/', 1)[-1]}")
+    finish_publishing(spark, root)
 
 
 def load_silver(
@@ -114,22 +140,21 @@ def load_silver(
     Reads the stored bronze tables under ``root`` unless ``bronze`` gives
     the raw extracts directly.
     """
+    finish_publishing(spark, root)
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
     raw = bronze if bronze is not None else _stored_bronze(spark, root)
     wh = Warehouse(spark, source_dir=root, root=stage, loaded_at=loaded_at, bronze=raw)
-    rows, staged = [], {}
+    rows = []
     for entity in LOAD_ORDER:
         table = wh.silver(entity)
         flags = [c for c in table.columns if c.startswith("is_")]
         problems = validate_table(table, KEYS[entity], flags)
         if problems:
             raise ValidationError(f"silver {entity}: {', '.join(problems)}")
-        staged[entity] = f"{stage}/silver/{entity}"
         quarantine = wh.quarantine(entity)
         quarantine.write.mode("overwrite").parquet(f"{stage}/quarantine/{entity}")
         rows.append(("silver", entity, table.count(), spark.read.parquet(f"{stage}/quarantine/{entity}").count()))
-    _publish(spark, staged, root, "silver")
-    _publish(spark, {e: f"{stage}/quarantine/{e}" for e in staged}, root, "quarantine")
+    _publish(spark, root, stage, [f"{layer}/{e}" for layer in ("silver", "quarantine") for e in LOAD_ORDER])
     _remove_own_folder(spark, stage)
     return _report(spark, rows, with_quarantine=True)
 
@@ -140,22 +165,23 @@ def load_gold(
     """Rebuild the star schema from the clean tables; dimensions before facts.
 
     Reads the stored silver tables under ``root`` unless ``silver`` gives
-    them by entity.  The calendar is written only when it is missing or
-    empty.
+    them by entity.  The calendar is written only when it is missing, empty
+    or incomplete.
     """
+    finish_publishing(spark, root)
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
     clean = {f"silver/{e}": df for e, df in silver.items()} if silver is not None else _stored(spark, root, "silver", ENTITIES)
     wh = Warehouse(spark, source_dir=root, root=stage, as_of=as_of, stored=clean)
-    calendar = write_if_empty(wh.gold_plan("DimDate"), f"{root}/gold/DimDate")
-    rows, staged = [("gold", "DimDate", calendar.count())], {}
+    days = wh.gold_plan("DimDate")
+    calendar = write_if_empty(days, f"{root}/gold/DimDate", days.count())
+    rows = [("gold", "DimDate", calendar.count())]
     for name in GOLD_TABLES[1:]:
         table = wh.gold(name)
         problems = validate_table(table, GOLD_KEYS[name], [])
         if problems:
             raise ValidationError(f"gold {name}: {', '.join(problems)}")
-        staged[name] = f"{stage}/gold/{name}"
         rows.append(("gold", name, table.count()))
-    _publish(spark, staged, root, "gold")
+    _publish(spark, root, stage, [f"gold/{name}" for name in GOLD_TABLES[1:]])
     _remove_own_folder(spark, stage)
     return _report(spark, rows)
 
@@ -170,6 +196,7 @@ def merge_drops(spark: SparkSession, root: str, lines: DataFrame, loaded_at: str
     """
     from ledgerlake.plans.drops import merge_transaction_drops
 
+    finish_publishing(spark, root)
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
     base = spark.read.parquet(f"{root}/silver/transactions")
     accounts = spark.read.parquet(f"{root}/silver/accounts")
@@ -180,8 +207,7 @@ def merge_drops(spark: SparkSession, root: str, lines: DataFrame, loaded_at: str
         raise ValidationError(f"merged transactions: {', '.join(problems)}")
     result.bad_lines.write.parquet(f"{stage}/quarantine/drop_lines")
     result.null_keys.write.parquet(f"{stage}/quarantine/drop_null_keys")
-    _publish(spark, {"transactions": f"{stage}/silver/transactions"}, root, "silver")
-    _publish(spark, {n: f"{stage}/quarantine/{n}" for n in ("drop_lines", "drop_null_keys")}, root, "quarantine")
+    _publish(spark, root, stage, ["silver/transactions", "quarantine/drop_lines", "quarantine/drop_null_keys"])
     _remove_own_folder(spark, stage)
     return spark.read.parquet(f"{root}/silver/transactions")
 

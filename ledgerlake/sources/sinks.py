@@ -32,10 +32,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_if_empty(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` only when ``path`` has no table or an empty one."""
+def write_if_empty(df: DataFrame, path: str, expected_rows: int = 1) -> DataFrame:
+    """Write ``df`` only when ``path`` has no table or one of fewer than ``expected_rows``."""
     spark = df.sparkSession
-    if table_exists(spark, path) and not spark.read.parquet(path).isEmpty():
+    if table_exists(spark, path) and spark.read.parquet(path).count() >= expected_rows:
         return spark.read.parquet(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

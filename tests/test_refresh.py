@@ -51,3 +51,34 @@ def test_merging_the_same_drops_twice_changes_nothing(spark, sf001, scratch):
     assert once == twice and len(once) > before
     assert spark.read.parquet(f"{root}/quarantine/drop_lines").count() > 0
     assert spark.read.parquet(f"{root}/quarantine/transactions").count() == 0
+
+
+def test_a_stop_while_publishing_loses_nothing(spark, scratch, monkeypatch):
+    root, names = f"{scratch}/wh", ["silver/a", "silver/b"]
+
+    def staged(run, value):
+        for name in names:
+            spark.range(value, value + 1).write.parquet(f"{root}/_staging/{run}/{name}")
+        return f"{root}/_staging/{run}"
+
+    def stored():
+        return [spark.read.parquet(f"{root}/{name}").first().id for name in names]
+
+    refresh._publish(spark, root, staged("first", 1), names)
+    assert stored() == [1, 1]
+    move = refresh._move
+    for stop_at in ("_replaced", f"{root}/silver/b"):
+
+        def stopped(spark, source, target, stop_at=stop_at):
+            if target.startswith(stop_at) or f"/{stop_at}/" in target:
+                raise KeyboardInterrupt
+            move(spark, source, target)
+
+        value = stored()[0] + 1
+        stage = staged(f"run{value}", value)
+        monkeypatch.setattr(refresh, "_move", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            refresh._publish(spark, root, stage, names)
+        monkeypatch.setattr(refresh, "_move", move)
+        refresh.finish_publishing(spark, root)
+        assert stored() == [value, value]
