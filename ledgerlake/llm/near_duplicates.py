@@ -178,7 +178,8 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
     # The text of a document with many links is copied, so that its links can be spread.
     degrees = stage(links.groupBy("a").agg(F.count(F.lit(1)).alias("n")))
     parts = F.ceil(F.col("n") / SPREAD)
-    spread = join_counted(links, degrees, ["a"]).select("a", "b", F.pmod(F.xxhash64("b"), parts).alias("part"))
+    # Stored, so that its true size is known: where links are few, Spark leaves the texts in place.
+    spread = stage(join_counted(links, degrees, ["a"]).select("a", "b", F.pmod(F.xxhash64("b"), parts).alias("part")))
     copies = texts.join(degrees, texts.id == degrees.a).select("a", F.col("text").alias("left"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     pairs = spread.join(texts, spread.b == texts.id).select("a", "b", "part", F.col("text").alias("right")).join(copies, ["a", "part"])
     return pairs.filter(alike("left", "right")).select("a", "b").distinct()
