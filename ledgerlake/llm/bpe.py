@@ -235,6 +235,11 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
 
 
+def read_added_tokens(content: str) -> dict[str, int]:
+    """Ids of the tokens that a byte-level BPE ``.json`` adds to its merges; a ``.tiktoken`` file has none."""
+    return {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]} if content.lstrip().startswith("{") else {}
+
+
 def ship_vocabulary(spark, path: str) -> str:
     """Send the vocabulary file at ``path`` to every executor; returns its name there."""
     spark.sparkContext.addFile(path)

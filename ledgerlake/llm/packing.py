@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +25,7 @@ import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.bpe import SPLIT, WordCache, read_ranks, ship_vocabulary
+from ledgerlake.llm.bpe import SPLIT, WordCache, read_added_tokens, read_ranks, ship_vocabulary
 from ledgerlake.llm.tables import table, text_or_empty
 
 CAPACITY = 2048
@@ -65,11 +66,30 @@ def pack_sizes(sizes: list[int], capacity: int = CAPACITY) -> list[list[int]]:
         windows += 1
 
 
+class Packer:
+    """Packs the ids of whole texts as little-endian uint32.
+
+    A text that spells out an added token of the vocabulary has that token's
+    id there, and the parts around it are encoded on their own.
+    """
+
+    def __init__(self, vocabulary: str):
+        encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
+        self.words = WordCache(encoding.encode_ordinary)
+        self.added = {token: i.to_bytes(4, "little") for token, i in read_added_tokens(vocabulary).items()}
+        self.parts = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
+
+    def pack(self, text: str) -> bytes:
+        if not any(token in text for token in self.added):
+            return self.words.pack(text)
+        return b"".join(self.added.get(part) or self.words.pack(part) for part in self.parts.split(text))
+
+
 @lru_cache(maxsize=2)
-def _words(name: str) -> WordCache:
+def packer(name: str) -> Packer:
+    """The packer of a shipped vocabulary, built once per Python worker."""
     with open(SparkFiles.get(name), encoding="utf-8") as f:
-        ranks = read_ranks(f.read())
-    return WordCache(tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
+        return Packer(f.read())
 
 
 # The split pattern in the syntax of the tokenizer library.
@@ -96,7 +116,7 @@ def pack_documents(
     name = ship_vocabulary(docs.sparkSession, vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _words(name), end_id.to_bytes(4, "little")
+        own, end = packer(name), end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 33
         waiting, rows = [], []
 
@@ -121,7 +141,7 @@ def pack_documents(
 
         for batch in batches:
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.pack(content.as_py()) + end
+                ids = own.pack(content.as_py()) + end
                 tokens, start = len(ids) // 4, 0
                 while tokens - start >= capacity:
                     row((doc, ids, start, capacity), sequence, 0)

@@ -6,11 +6,12 @@ import zlib
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlake.llm.bpe import Codec, encode_documents, read_ranks
-from ledgerlake.llm.packing import PATTERN, pack_documents, pack_sizes
+from ledgerlake.llm.packing import PATTERN, Packer, pack_documents, pack_sizes
 from tests.llm.helpers import ODD_TEXTS, VOCABULARY, documents
 
 with open(VOCABULARY) as f:
@@ -29,6 +30,17 @@ def test_encoding_equals_the_library_and_decodes(text):
     assert "".join(OWN.decode_stream(ids)) == text
 
 
+with open(VOCABULARY.replace(".tiktoken", ".json"), encoding="utf-8") as f:
+    PACKER = Packer(f.read())
+TOKENIZER = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(PARTS, max_size=12).map("".join))
+def test_packed_ids_equal_the_tokenizer_library(text):
+    assert np.frombuffer(PACKER.pack(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_round_trip(spark):
     rows = encode_documents(documents(spark, ODD_TEXTS), VOCABULARY).collect()
     assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
