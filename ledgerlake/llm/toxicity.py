@@ -9,6 +9,9 @@ and inflected forms.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -43,40 +46,57 @@ STEMS = (4, 5, 6, 7)
 STEM_ROWS = 4
 STEM_RATIO = 15
 STEM_LIMIT = 5000
-# Words whose verdict a task remembers.
+# Words whose kind a task remembers.
 MAX_WORDS = 300_000
 
 INSULT = re.compile(rf"\b(?:{'|'.join(sorted(set(INSULTS)))})(?:e?s)?\b")
+INSULT_FORMS = {insult + end for insult in INSULTS for end in ("", "s", "es")}
 ADDRESSED = re.compile(rf"\b(?:{'|'.join(YOU)})\b")
 DISGUISED = re.compile(r"\b[^\W\d_]+[0-9@$!|*]+[^\W\d_][\w@$!|*]*")
 STRETCHED = re.compile(r"([^\W\d_])\1{3,}")
 
 
-class StemWords(dict):
-    """Says of each word whether it begins with a learned stem."""
+# What a word can hold, as bits of its kind.
+LEARNED, INSULTING, DISGUISING, STRETCHING = 1, 2, 4, 8
+
+
+class WordKinds(dict):
+    """The kind of each word: whether it begins with a learned stem, and which
+    patterns find something in it.  No pattern spans white space, so a pattern
+    needs to read a text only if a word of it has that kind."""
 
     def __init__(self, stems: frozenset[str] = frozenset()):
         super().__init__()
         self.stems = stems
 
     def __reduce__(self):
-        return StemWords, (self.stems,)
+        return WordKinds, (self.stems,)
 
-    def __missing__(self, word: str) -> bool:
+    def __missing__(self, word: str) -> int:
         if len(self) >= MAX_WORDS:
             self.clear()
-        found = self[word] = any(word[:n] in self.stems for n in STEMS if len(word) >= n)
+        found = LEARNED * (not self.stems.isdisjoint([word[:n] for n in STEMS]))
+        if word.isalpha():
+            found |= INSULTING * (word in INSULT_FORMS)
+        else:
+            found |= INSULTING * bool(INSULT.search(word)) | DISGUISING * bool(DISGUISED.search(word))
+        if len(word) > 3 and STRETCHED.search(word):
+            found |= STRETCHING
+        self[word] = found
         return found
 
 
-def features(text: str, stem_words: StemWords) -> list[float]:
+def features(text: str, word_kinds: WordKinds) -> list[float]:
     """Lexicon densities, second-person proximity, capitals, punctuation and obfuscation."""
     lower = text.lower()
-    hits = [m.span() for m in INSULT.finditer(lower)]
-    disguised = DISGUISED.findall(lower)
+    kinds = Counter(map(word_kinds.__getitem__, lower.split()))
+    present = reduce(or_, kinds, 0)
+    hits = [m.span() for m in INSULT.finditer(lower)] if present & INSULTING else []
+    disguised = DISGUISED.findall(lower) if present & DISGUISING else []
+    stretched = STRETCHED.findall(lower) if present & STRETCHING else []
     hidden = [w for w in disguised if INSULT.fullmatch(w.translate(DISGUISE))]
     near = sum(bool(ADDRESSED.search(" ".join([*lower[max(0, a - 80) : a].split()[-NEAR:], *lower[b : b + 80].split()[:NEAR]]))) for a, b in hits)
-    learned = sum(map(stem_words.__getitem__, lower.split()))
+    learned = sum(n for kind, n in kinds.items() if kind & LEARNED)
     words, count = max(1, text.count(" ") + text.count("\n") + 1), len(hits) + len(hidden)
     part = text[:: max(1, len(text) // 2000)]
     return [
@@ -91,11 +111,11 @@ def features(text: str, stem_words: StemWords) -> list[float]:
         sum(map(text.count, "!?")) / words,
         sum(map(text.count, ".,;:-")) / words,
         len(disguised) / words,
-        (len(hidden) + len(STRETCHED.findall(lower))) / words,
+        (len(hidden) + len(stretched)) / words,
     ]
 
 
-def learn_stems(known: DataFrame) -> StemWords:
+def learn_stems(known: DataFrame) -> WordKinds:
     """Word beginnings typical of the rows of ``known`` (text, label) with label 1."""
 
     @F.arrow_udf("array<string>")
@@ -104,10 +124,10 @@ def learn_stems(known: DataFrame) -> StemWords:
 
     total = known.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not total[0] or not total[1]:
-        return StemWords()
+        return WordKinds()
     found = known.select("label", F.explode(beginnings("text")).alias("stem")).groupBy("stem").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
     typical = (F.col("bad") >= STEM_ROWS) & (F.col("bad") / total[0] > STEM_RATIO * (F.col("good") + 0.5) / total[1])
-    return StemWords(frozenset(r.stem for r in found.filter(typical).orderBy(F.desc("bad"), "stem").limit(STEM_LIMIT).collect()))
+    return WordKinds(frozenset(r.stem for r in found.filter(typical).orderBy(F.desc("bad"), "stem").limit(STEM_LIMIT).collect()))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
