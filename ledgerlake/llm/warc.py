@@ -97,16 +97,18 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     first = F.when(F.col("first") < F.col("page_id"), F.col("first"))
     records = pages.select("page_id", "url", "html", first).mapInArrow(write, "value binary")
-    records.select(F.col("value").cast("string")).write.text(path, compression="gzip", lineSep="\r\n")
+    # The fastest level: stronger compression would take more time than the rest of the job.
+    writer = records.select(F.col("value").cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression="gzip", lineSep="\r\n")
 
 
 def parse(lines: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record in the lines (cut at LF) of whole archives."""
+    """Headers and block of each record in the lines (cut at CR LF) of whole archives."""
     headers, body, missing = None, [], 0
     for line in lines:
         if missing > 0:
             body.append(line)
-            missing -= len(line) + 1
+            missing -= len(line) + 2
         elif headers is None:
             if line.startswith(b"WARC/"):
                 headers = {}
@@ -118,7 +120,7 @@ def parse(lines: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
         else:
             body, missing = [], int(headers["content-length"])
         if missing <= 0:
-            yield headers, b"\n".join([*body, b""])[: int(headers["content-length"])]
+            yield headers, b"\r\n".join([*body, b""])[: int(headers["content-length"])]
             headers = None
 
 
@@ -147,7 +149,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     # Compressed archives are not split, so every task sees whole files in order.
-    lines = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary"))
+    lines = spark.read.text(path, lineSep="\r\n").select(F.col("value").cast("binary"))
     return lines.mapInArrow(rows, RECORD)
 
 
@@ -160,9 +162,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
 
     @F.arrow_udf("struct<payload: binary, payload_bytes: long, fault: string>")
-    def decode(segments: pa.Array, total: pa.Array) -> pa.Array:
+    def decode(segments: pa.Array, total: pa.Array, digests: pa.Array) -> pa.Array:
         out = []
-        for parts, length in zip(segments.to_pylist(), total.to_pylist()):
+        for parts, length, digest in zip(segments.to_pylist(), total.to_pylist(), digests.to_pylist()):
             block = b"".join(p["block"] for p in parts)
             head, _, body = block.partition(b"\r\n\r\n")
             payload, fault = None, None
@@ -176,6 +178,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             size = [int(line.split(b":")[1]) for line in head.split(b"\r\n") if line.startswith(b"X-Payload-Length:")]
             if payload is not None and size != [len(payload)]:
                 fault = "the payload has another length"
+            elif payload is not None and digest != bare_digest(payload):
+                fault = "the payload does not match its digest"
             out.append({"payload": payload, "payload_bytes": size[0] if size else None, "fault": fault})
         return pa.array(out, pa.struct([("payload", pa.binary()), ("payload_bytes", pa.int64()), ("fault", pa.string())]))
 
@@ -189,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             *(F.first(c).alias(c) for c in ("page_id", "refers_to", "digest")),
         )
     )
-    decoded = pages.withColumn("decoded", decode("segments", "total"))
+    decoded = pages.withColumn("decoded", decode("segments", "total", "digest"))
     return decoded.select("page_id", "record_type", "refers_to", "digest", "decoded.*")
 
 

@@ -13,7 +13,7 @@ from tests.llm.helpers import write_table
 
 
 def test_pages_come_back_from_archives(spark, tmp_path):
-    html = [None, "", "<p>é\r\n\r\nWARC/1.1\r\n</p>", "long 日本 " * 9000, "<p>same</p>", "<p>same</p>", "ends with LF\n"]
+    html = [None, "", "<p>é\r\n\r\nWARC/1.1\r\n</p>", "long 日本 " * 9000, "<p>same</p>", "<p>same</p>", "ends with LF\n", "\r\r\n\r", "a\r\n" * 20_000, "\r" * 70_000]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://a.example/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"))
     rows = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
@@ -30,6 +30,9 @@ def test_a_missing_segment_is_reported(spark, tmp_path):
     assert len(records) > 2
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"\r\n".join([*records[:1], *records[2:], b""])))
     assert warc.read_archives(spark, str(tmp_path)).first().fault == "segments are missing"
+    damaged = next(warc.records_of(1, None, b"x" * 100, None, 0)).replace(b"xxx", b"xyx")
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(damaged + b"\r\n"))
+    assert warc.read_archives(spark, str(tmp_path / "b.warc.gz")).first().fault == "the payload does not match its digest"
     with pytest.raises(ValueError):
         warc.unframe(b"5\r\nab")
 
