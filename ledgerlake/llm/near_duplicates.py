@@ -7,10 +7,11 @@ probability Jaccard similarity of their weighted shingles.  A text's processes
 end as soon as no later arrival can be first.
 
 Texts that agree in a band of components meet in a bucket.  A bucket is never
-turned into all its pairs: it yields the maximum spanning tree of the
-estimated similarities, which connects whatever any of its pairs would
-connect at any threshold.  The pairs of the trees are verified on the texts,
-and connected documents form a class.
+turned into all its pairs at once: it yields the maximum spanning tree of the
+estimated similarities, whose pairs are verified on the texts.  Where that
+refutes a pair, other pairs may still connect what it leaves separate, so the
+bucket is searched again for likely pairs between its parts until none is left
+unverified.  Connected documents form a class.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ESTIMATE = 0.64
 BLOCK = 512
 # Central texts of a split bucket that all its blocks share.
 HUBS = 16
+# Likely pairs of a text with other parts of its bucket that are verified before all the rest.
+NEAREST = 4
 # Pairs of one document verified in one place.
 SPREAD = 200
 MAX_WORDS = 300_000
@@ -138,7 +141,7 @@ def central(buckets: pa.Array) -> pa.Array:
 
 
 def bucket_links(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Tree links (a, b) of all buckets of ``rows`` (key, id), with ``signatures`` (id, bytes).
+    """Tree links (key, a, b) of all buckets of ``rows`` (key, id), with ``signatures`` (id, bytes).
 
     Signatures join only the rows that share a bucket, which keeps what moves small.
     """
@@ -157,10 +160,48 @@ def bucket_links(rows: DataFrame, signatures: DataFrame) -> DataFrame:
         placed = placed.drop("n").unionByName(centres.select("key", "block").join(hubs, "key"))
         further = bucket_links(centres.select("key", "id"), signatures)
     grouped = placed.join(signatures, "id").groupBy("key", "block").agg(members)
-    links = grouped.select(F.explode(trees("members")).alias("l")).select("l.*")
+    links = grouped.select("key", F.explode(trees("members")).alias("l")).select("key", "l.*")
     return links if further is None else links.unionByName(further)
 
 
+def crossing_links(rows: list[dict], nearest: int | None) -> list[dict]:
+    """Likely pairs of a text ``apart`` with one of another part, at most ``nearest`` for each."""
+    own, apart = [r for r in rows if not r["apart"]], [r for r in rows if r["apart"]]
+    if not own or not apart:
+        return []
+    signatures, parts, links = _signatures(own), np.array([r["part"] for r in own]), []
+    for row, other in zip(apart, _signatures(apart)):
+        alike = np.where(parts == row["part"], 0.0, (signatures == other).mean(axis=1))
+        order = np.argsort(-alike, kind="stable")[:nearest]
+        found = [own[i]["id"] for i in order[alike[order] >= ESTIMATE]]
+        links += [{"a": min(i, row["id"]), "b": max(i, row["id"])} for i in found]
+    return links
+
+
+def separate_links(rows: DataFrame, signatures: DataFrame, labels: DataFrame, nearest: int | None) -> DataFrame:
+    """Likely links (a, b) between parts (``labels``: id, label) of the same bucket of ``rows`` (key, id).
+
+    Every text outside the largest part of its bucket meets the whole bucket,
+    a block of each at a time.
+    """
+
+    @F.arrow_udf("array<struct<a: long, b: long>>")
+    def crossing(buckets: pa.Array) -> pa.Array:
+        return pa.array([crossing_links(b.as_py(), nearest) for b in buckets], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    parts = stage(rows.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("part")))
+    sizes = parts.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
+    sizes = sizes.agg(F.sum("size").alias("n"), F.max("size").alias("most"), F.max_by("part", F.struct("size", "part")).alias("main"))
+    placed = join_counted(parts, stage(sizes.filter("most < n")), ["key"])
+    blocks, shares = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("most")) / BLOCK)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    own = placed.select("key", "id", "part", F.pmod(F.xxhash64("id"), blocks).alias("block"), each(shares).alias("share"), F.lit(False).alias("apart"))
+    apart = placed.filter("part <> main").select("key", "id", "part", each(blocks).alias("block"), F.pmod(F.xxhash64("id"), shares).alias("share"), F.lit(True).alias("apart"))
+    members = F.collect_list(F.struct("id", "part", "apart", "bytes")).alias("members")
+    grouped = own.unionByName(apart).join(signatures, "id").groupBy("key", "block", "share").agg(members)
+    return grouped.select(F.explode(crossing("members")).alias("l")).select("l.*").distinct()
+
+
 def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``links`` whose ``texts`` (id, text) share enough of their distinct shingles."""
 
@@ -185,6 +226,23 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.filter(alike("left", "right")).select("a", "b").distinct()
 
 
+def duplicate_links(rows: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links (a, b) that connect whatever the likely pairs of all buckets would connect."""
+    proposed = stage(bucket_links(rows, signatures))
+    tried = stage(proposed.select("a", "b").distinct())
+    links = stage(verified(tried, texts))
+    # A tree whose links all hold leaves no likely pair between its parts.
+    doubtful = proposed.join(links, ["a", "b"], "left_anti").select("key").distinct()
+    counts = stage(rows.join(doubtful, "key").groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    searched = stage(join_counted(rows, counts, ["key"]).select("key", "id"))
+    for nearest in (NEAREST, None):
+        more = stage(separate_links(searched, signatures, components(links), nearest).join(tried, ["a", "b"], "left_anti"))
+        if not more.isEmpty():
+            tried = stage(tried.unionByName(more))
+            links = stage(links.unionByName(verified(more, texts)))
+    return links
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``label``, the smallest id connected to it, for every id in ``links`` (a, b).
 
@@ -220,8 +278,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sketches = stage(texts.select("id", sketched("text").alias("s")).select("id", "s.*"))
     same = sketches.filter("words IS NOT NULL AND id IS NOT NULL").groupBy("words")
     distinct = stage(same.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes")))
-    links = stage(bucket_links(distinct.select(F.explode("bands").alias("key"), "id"), distinct.select("id", "bytes")).distinct())
-    labels = components(verified(links, texts))
+    links = duplicate_links(distinct.select(F.explode("bands").alias("key"), "id"), distinct.select("id", "bytes"), texts)
+    labels = components(links)
     classes = distinct.join(labels, "id", "left").select("words", "n", F.coalesce("label", "id").alias("class_id"), "label")
     classes = stage(classes.filter("n > 1 OR label IS NOT NULL").drop("label"))
     found = join_counted(sketches.select("id", "words"), classes, ["words"], "left")

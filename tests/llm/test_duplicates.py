@@ -36,6 +36,22 @@ def test_near_copies_share_a_class(spark, monkeypatch):
     assert [classes[i] for i in range(60, 65)] == [60, 60, 62, 63, 64]
 
 
+def bucket(spark, texts, signatures):
+    """One bucket of all texts, with chosen signatures."""
+    rows = spark.createDataFrame([(7, i) for i in range(len(texts))], "key long, id long")
+    known = spark.createDataFrame([(i, bytearray(s)) for i, s in enumerate(signatures)], "id long, bytes binary")
+    return rows, known, spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+
+
+def test_refuted_links_are_replaced(spark):
+    # The third text seems closest to both copies, but is like neither.
+    copy = " ".join(f"w{i}" for i in range(100))
+    size = near_duplicates.SIZE
+    signatures = [[1] * 10 + [0] * (size - 10), [0] * (size - 10) + [1] * 10, [0] * size]
+    found = near_duplicates.duplicate_links(*bucket(spark, [copy, copy + " end", "quite another text with its own words"], signatures))
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+
+
 def test_odd_texts_do_not_crash(spark):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, ODD_TEXTS)).collect()}
     assert classes == {i: 4 if i == 5 else i for i in range(len(ODD_TEXTS))}
