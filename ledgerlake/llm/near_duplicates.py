@@ -31,7 +31,7 @@ BANDS, ROWS = 16, 6
 SIZE = BANDS * ROWS
 # Estimates under this are not verified: four standard errors below SIMILARITY.
 ESTIMATE = 0.64
-# Texts of a bucket compared in one place; larger buckets are split.
+# Texts of a bucket compared in one place; larger buckets are split, and their blocks then compared with each other.
 BLOCK = 512
 # Central texts of a split bucket that all its blocks share.
 HUBS = 16
@@ -140,15 +140,20 @@ def central(buckets: pa.Array) -> pa.Array:
     return pa.array(found, pa.struct([("id", pa.int64()), ("score", pa.float64())]))
 
 
-def bucket_links(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Tree links (key, a, b) of all buckets of ``rows`` (key, id), with ``signatures`` (id, bytes).
+def bucket_sizes(rows: DataFrame) -> DataFrame:
+    """Stored (key, n) of the buckets of ``rows`` that hold more than one text."""
+    return stage(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+
+
+def bucket_links(rows: DataFrame, counts: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Tree links (key, a, b) of all buckets of ``rows`` (key, id), with ``counts`` (key, n)
+    and ``signatures`` (id, bytes).
 
     Signatures join only the rows that share a bucket, which keeps what moves small.
     """
     trees = F.arrow_udf(tree_links, "array<struct<a: long, b: long>>")
     centre = F.arrow_udf(central, "struct<id: long, score: double>")
     members = F.collect_list(F.struct("id", "bytes")).alias("members")
-    counts = stage(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK)
     placed = join_counted(rows, counts, ["key"]).select("key", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "n")
     further = None
@@ -158,7 +163,8 @@ def bucket_links(rows: DataFrame, signatures: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "id"))
         hubs = centres.withColumn("rank", rank).filter(F.col("rank") <= HUBS).select("key", "id")
         placed = placed.drop("n").unionByName(centres.select("key", "block").join(hubs, "key"))
-        further = bucket_links(centres.select("key", "id"), signatures)
+        centres = centres.select("key", "id")
+        further = bucket_links(centres, bucket_sizes(centres), signatures)
     grouped = placed.join(signatures, "id").groupBy("key", "block").agg(members)
     links = grouped.select("key", F.explode(trees("members")).alias("l")).select("key", "l.*")
     return links if further is None else links.unionByName(further)
@@ -228,13 +234,13 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
 
 def duplicate_links(rows: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect whatever the likely pairs of all buckets would connect."""
-    proposed = stage(bucket_links(rows, signatures))
+    counts = bucket_sizes(rows)
+    proposed = stage(bucket_links(rows, counts, signatures))
     tried = stage(proposed.select("a", "b").distinct())
     links = stage(verified(tried, texts))
-    # A tree whose links all hold leaves no likely pair between its parts.
-    doubtful = proposed.join(links, ["a", "b"], "left_anti").select("key").distinct()
-    counts = stage(rows.join(doubtful, "key").groupBy("key").agg(F.count(F.lit(1)).alias("n")))
-    searched = stage(join_counted(rows, counts, ["key"]).select("key", "id"))
+    # A tree whose links all hold leaves no likely pair between its parts, but a split bucket has several trees.
+    doubtful = proposed.join(links, ["a", "b"], "left_anti").select("key").unionByName(counts.filter(F.col("n") > BLOCK).select("key"))
+    searched = stage(join_counted(rows, stage(counts.join(doubtful.distinct(), "key")), ["key"]).select("key", "id"))
     for nearest in (NEAREST, None):
         more = stage(separate_links(searched, signatures, components(links), nearest).join(tried, ["a", "b"], "left_anti"))
         if not more.isEmpty():

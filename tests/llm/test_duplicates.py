@@ -52,6 +52,16 @@ def test_refuted_links_are_replaced(spark):
     assert [tuple(r) for r in found.collect()] == [(0, 1)]
 
 
+def test_copies_meet_in_a_bucket_of_any_size(spark, monkeypatch):
+    # Thirteen pairs of copies, each unlike all others and thus unlike every hub.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    texts = [" ".join(f"w{i // 2}-{n}" for n in range(50)) + " end" * (i % 2) for i in range(26)]
+    signatures = [[i // 2] * near_duplicates.SIZE for i in range(26)]
+    found = near_duplicates.duplicate_links(*bucket(spark, texts, signatures))
+    assert {tuple(r) for r in found.collect()} == {(i, i + 1) for i in range(0, 26, 2)}
+
+
 def test_odd_texts_do_not_crash(spark):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, ODD_TEXTS)).collect()}
     assert classes == {i: 4 if i == 5 else i for i in range(len(ODD_TEXTS))}
