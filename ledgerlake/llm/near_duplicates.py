@@ -4,7 +4,9 @@ Every shingle of a text sends a Poisson process of arrivals at the components
 of the signature, the faster the more often the shingle occurs, and a
 component keeps the first to arrive.  Two texts agree in a component with the
 probability Jaccard similarity of their weighted shingles.  A text's processes
-end as soon as no later arrival can be first.
+end as soon as no later arrival can be first.  A text that repeats shingles has
+a second signature in which all weigh the same: it agrees as often as the
+distinct shingles do, which is the similarity that verification applies.
 
 Texts that agree in a band of components meet in a bucket.  A bucket is never
 turned into all its pairs at once: it yields the maximum spanning tree of the
@@ -93,13 +95,20 @@ def signature(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return winner
 
 
+def band_keys(found: np.ndarray) -> np.ndarray:
+    return mix((found.reshape(BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=1, dtype="u8") + np.arange(BANDS, dtype="u8"))
+
+
 def sketch(text: str) -> dict | None:
-    """Identity of the word sequence, band keys, and a byte per component."""
+    """Identity of the word sequence, band keys of its signatures, and a byte per component
+    of the one without weights."""
     items, weights = shingles(text)
     if not len(items):
         return None
-    found = signature(items, weights)
-    bands = mix((found.reshape(BANDS, ROWS) * FACTORS[:ROWS]).sum(axis=1, dtype="u8") + np.arange(BANDS, dtype="u8"))
+    found = signature(items, np.ones(len(items)))
+    bands = band_keys(found)
+    if weights.max() > 1:
+        bands = np.union1d(bands, band_keys(signature(items, weights)))
     same = b" ".join(text.encode().lower().split())
     return {"words": xxhash.xxh3_128_digest(same), "bands": bands.view("i8"), "bytes": found.astype("u1").tobytes()}
 

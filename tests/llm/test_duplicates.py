@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from ledgerlake.llm import near_duplicates
 from ledgerlake.llm.line_dedup import dedup_lines
 from ledgerlake.llm.near_duplicates import duplicate_classes
@@ -62,6 +64,14 @@ def test_copies_meet_in_a_bucket_of_any_size(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == {(i, i + 1) for i in range(0, 26, 2)}
 
 
+def test_repeated_passages_do_not_hide_a_copy():
+    words = [f"w{i}" for i in range(104)]
+    plain, repeated = (near_duplicates.sketch(" ".join(words + words[-10:] * n)) for n in (0, 30))
+    assert set(plain["bands"]) & set(repeated["bands"])
+    agree = np.frombuffer(plain["bytes"], "u1") == np.frombuffer(repeated["bytes"], "u1")
+    assert agree.mean() >= near_duplicates.SIMILARITY
+
+
 def test_odd_texts_do_not_crash(spark):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, ODD_TEXTS)).collect()}
     assert classes == {i: 4 if i == 5 else i for i in range(len(ODD_TEXTS))}
