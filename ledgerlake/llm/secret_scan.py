@@ -1,10 +1,10 @@
 """Secrets in texts: fixed patterns, and a character network that judges every
 other candidate in its context.
 
-A candidate is a run of key characters with a letter and a digit.  The network sees
-its characters and those before it, was trained on made-up labelled findings,
-and reports a candidate if its calibrated probability reaches the threshold
-that keeps the demanded share of true findings.
+A candidate is a run of key characters with a letter.  The network reads it a
+window at a time, with the characters around the window, was trained on made-up
+labelled findings, and reports a candidate if the highest calibrated probability
+of its windows reaches the threshold that keeps the demanded share of true findings.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A digit and a letter are looked for first, so that words and numbers cost nothing.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
+# A letter is looked for first, so that numbers and rules cost nothing.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+")
 
-# Characters of a candidate, and of the text before it, that the network reads.
-INSIDE, BEFORE = 40, 16
+# Characters of a candidate, and of the text before and after them, that the network reads at once.
+INSIDE, BEFORE, AFTER = 40, 16, 8
+# Distance of the windows over a candidate, and the least that the last one holds.
+STEP, LEAST = 8, 16
 WIDTH, FILTERS = 4, 24
 FINDINGS = 3000
 # Share of true findings that the threshold must keep, measured on findings kept from training.
@@ -49,10 +51,16 @@ N_CLASSES = int(CLASSES.max()) + 1
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes of a candidate after those of its context; 0 fills up."""
-    before, inside = text[max(0, start - BEFORE) : start], text[start : min(end, start + INSIDE)]
-    codes = [CLASSES[min(ord(c), 255)] for c in before.rjust(BEFORE, "\0") + inside]
-    return np.array(codes + [0] * (INSIDE - len(inside)), "i1")
+    """Character classes of (the start of) a candidate between those of its context; 0 fills up."""
+    end = min(end, start + INSIDE)
+    before, rest = text[max(0, start - BEFORE) : start], text[start : end + AFTER]
+    codes = [CLASSES[min(ord(c), 255)] for c in before.rjust(BEFORE, "\0") + rest]
+    return np.array(codes + [0] * (BEFORE + INSIDE + AFTER - len(codes)), "i1")
+
+
+def window_starts(start: int, end: int) -> range:
+    """Where the windows over a candidate begin."""
+    return range(start, max(start, end - LEAST) + 1, STEP)
 
 
 def findings(rng: np.random.Generator) -> tuple[list[tuple[str, int, int]], np.ndarray]:
@@ -61,20 +69,28 @@ def findings(rng: np.random.Generator) -> tuple[list[tuple[str, int, int]], np.n
     syllables = ["ta", "re", "mo", "ing", "er", "con", "ble", "sti", "qu", "ha", "ver", "lo"]
     pick = lambda chars, n: "".join(rng.choice(chars, n))
     word = lambda: "".join(rng.choice(syllables, rng.integers(1, 4)))
+    onsets, vowels, ends = "b ch d f g h k l m n p r s sch st t th v w z br tr sh".split(), "a e i o u ei ie ea".split(), ["", "", *"n r s t ng ch rb tz ght nth".split()]
+    long_word = lambda: "".join(str(rng.choice(part)) for _ in range(int(rng.integers(1, 5))) for part in (onsets, vowels, ends))
     digits = list("0123456789")
     rows, labels = [], []
     for i in range(FINDINGS):
         size = int(rng.integers(18, 45))
         if i % 2:
             value = [pick(base62, size), pick([*base62, "+", "/"], size) + "=", f"sk_{pick(base62, size)}", f"ghp_{pick(base62, size)}", pick([*base62, "-", "_"], size)][i // 2 % 5]
-            value += "7" * (not re.search("[0-9]", value))
-            lead = [f"{word()} ", "Bearer ", "key=", "credentials: ", f"{word()}: '"][int(rng.integers(5))]
+            lead = [f"{word()} ", "Bearer ", "key=", "credentials: ", f"{word()}: '", f"{word()}_{word()}_KEY=".upper(), f"/{word()}/{word()}/"][int(rng.integers(7))]
         else:
             n = pick(digits, int(rng.integers(1, 5)))
             value = [f"{word()}-{word()}-{word()}-{word()}-{n}", f"{word()}/{word()}/{word()}/{word()}{n}", f"2024-{pick(digits, 2)}-{pick(digits, 2)}-{word()}-{word()}", pick(digits, size), f"{word()}_{word()}_{word()}_{n}_{word()}", f"{word()}{word()}{word()}{word()}{n}", "-" * 12 + n + "=" * 9, f"{pick(digits, 4)}-{pick(digits, 4)}-{pick(digits, 4)}-{pick(digits, 4)}"][i // 2 % 8].ljust(16, "0")
+            if i // 16 % 2:
+                # Names and paths without a number, of which a window may show any part.
+                sign = ["", "-", "_", "/"][int(rng.integers(4))]
+                value = sign.join(long_word() for _ in range(int(rng.integers(3, 9)))).ljust(16, "e")
+                value = [value, value.upper(), value.title()][int(rng.integers(3))]
             lead = [f"{word()} ", f"{word()}: ", "see ", "https://", f"{word()}, "][int(rng.integers(5))]
-        lead = f"{word()} {word()} {lead}"
-        rows.append((lead + value, len(lead), len(lead) + len(value)))
+            cut = int(rng.integers(0, max(1, len(value) - LEAST + 1)))
+            lead, value = lead + value[:cut], value[cut:]
+        lead, after = f"{word()} {word()} {lead}", ["", f" {word()} {word()}", f". {word()}", f"', {word()}", "\n"][int(rng.integers(5))]
+        rows.append((lead + value + after, len(lead), len(lead) + len(value)))
         labels.append(i % 2)
     return rows, np.array(labels)
 
@@ -149,11 +165,13 @@ def scan(texts: list[str], network: CharacterNetwork) -> tuple[list[list[Span]],
     """Base spans, and those that only the network finds, per text."""
     base = [base_spans(t) for t in texts]
     places = [(i, *m.span()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)]
+    starts = [window_starts(a, b) for _, a, b in places]
     more: list[list[Span]] = [[] for _ in texts]
     if places:
-        likely = network.probability(np.stack([window(texts[i], a, b) for i, a, b in places])) >= network.threshold
-        for (i, a, b), secret in zip(places, likely):
-            if secret:
+        likely = network.probability(np.stack([window(texts[i], at, b) for (i, _, b), own in zip(places, starts) for at in own]))
+        highest = np.maximum.reduceat(likely, np.cumsum([0, *map(len, starts[:-1])]))
+        for (i, a, b), probability in zip(places, highest):
+            if probability >= network.threshold:
                 more[i].append(("other", a, b))
     return base, [apart(m, b) for m, b in zip(more, base)]
 
