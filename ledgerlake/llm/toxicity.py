@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.quality_rules import capitals
 from ledgerlake.llm.tables import stage, table, text_or_empty
 
 # Insults in English, German, French and Spanish.
@@ -98,7 +99,6 @@ def features(text: str, word_kinds: WordKinds) -> list[float]:
     near = sum(bool(ADDRESSED.search(" ".join([*lower[max(0, a - 80) : a].split()[-NEAR:], *lower[b : b + 80].split()[:NEAR]]))) for a, b in hits)
     learned = sum(n for kind, n in kinds.items() if kind & LEARNED)
     words, count = max(1, text.count(" ") + text.count("\n") + 1), len(hits) + len(hidden)
-    part = text[:: max(1, len(text) // 2000)]
     return [
         float(count),
         100 * count / words,
@@ -107,7 +107,7 @@ def features(text: str, word_kinds: WordKinds) -> list[float]:
         float(len({lower[a:b] for a, b in hits})),
         float(near),
         100 * near / words,
-        sum(map(str.isupper, part)) / max(1, len(part)),
+        capitals(text) / max(1, len(text)),
         sum(map(text.count, "!?")) / words,
         sum(map(text.count, ".,;:-")) / words,
         len(disguised) / words,
