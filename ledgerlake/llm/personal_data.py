@@ -2,8 +2,9 @@
 field over word shapes that finds further spellings.
 
 The field is trained on a small table of labelled sentences and decodes by
-Viterbi, many passages at a time.  It reads the passages around digits and
-``@``, which all four kinds of personal data contain.
+Viterbi, many passages at a time.  It reads the passages around digits, ``@``
+and the words "at" and "dot" that stand for signs of an address: all four kinds
+of personal data contain one of these.
 """
 
 from __future__ import annotations
@@ -40,10 +41,13 @@ it took [number] days|on [date] we met|order [code] has left|room [number], floo
 a total of [big] rows|between [year] and [year]|at [time] sharp|[number] of [number] were there|follow @someone for news|the ratio [time] holds
 """.replace("\n", "|").strip("|").split("|")
 EXAMPLES = 900
-# Tokens read on both sides of a digit or @.
+# Tokens read on both sides of a trigger, and then to the end of the address they are in.
 AROUND = 4
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_|\d")
-TRIGGER = re.compile("[0-9@]")
+TRIGGER = re.compile(r"[0-9@]|(?<![^\W_])(?:at|dot)(?![^\W_])", re.I)
+ADDRESS = re.compile(r"[\w.%+-]*")
+# What belongs to an address before and after a part of it; names have up to 64 characters, places 255.
+NAME, PLACE = re.compile(r"(?:\w[\w.%+-]*)?$"), re.compile(r"[\w-]*(?:\.[\w-]+)*")
 BATCH = 512
 
 
@@ -53,7 +57,7 @@ def _value(kind: str, rng: random.Random) -> str:
     name = lambda: "".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(3, 8)))
     return rng.choice({
         "{phone}": [f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"0{d(3)} {d(3)} {d(4)}", f"+{d(2)} {d(3)} {d(6)}"],
-        "{email}": [f"{name()} @ {name()}.com", f"{name()}.{d(2)} @ {name()}.org", f"{name()}@{name()}.{name()}.com", f"{name()}(at){name()}.com"],
+        "{email}": [f"{name()} @ {name()}.com", f"{name()}.{d(2)} @ {name()}.org", f"{name()}@{name()}.{name()}.com", f"{name()}(at){name()}.com", f"{name()}.{name()}(at){name()}.com", f"{name()} @ {name()}.{name()}.com"],
         "{card}": [f"{d(4)} {d(4)} {d(4)} {d(4)}", f"{d(4)}.{d(4)}.{d(4)}.{d(4)}", d(16)],
         "{ip}": [f"{d(2)}.{d(3)}.{d(2)}.{d(1)}", f"{d(3)}.{d(3)}.{d(1)}.{d(2)}", f"{d(2)} . {d(2)} . {d(3)} . {d(2)}"],
         "[year]": [f"20{d(2)}", f"19{d(2)}"], "[price]": [f"${d(2)}.{d(2)}", f"{d(3)} EUR", f"{d(1)},{d(3)}"], "[version]": [f"{d(1)}.{d(1)}", f"{d(1)}.{d(2)}.{d(1)}"],
@@ -184,21 +188,27 @@ def base_spans(text: str) -> list[Span]:
 
 
 def passages(text: str) -> list[list[tuple[str, int, int]]]:
-    """Runs of tokens around digits and @, with their places."""
+    """Runs of tokens around triggers, with their places."""
+    joined = lambda a, b: a[2] == b[1] and ADDRESS.fullmatch(a[0]) and ADDRESS.fullmatch(b[0])
     found, end = [], -1
     for m in TRIGGER.finditer(text):
         if m.start() < end:
             continue
         line = text.rfind("\n", 0, m.start()) + 1
         start = max(line, m.start() - 80, end)
-        stop = m.start() + 1
+        stop = m.end()
         while near := TRIGGER.search(text, stop, stop + 40):
             stop = near.end()
-        end = stop + 40
+        end = ADDRESS.match(text, min(stop + 40, len(text))).end()
         tokens = [(t[0], *t.span()) for t in TOKEN.finditer(text, start, end)]
         hits = [i for i, t in enumerate(tokens) if TRIGGER.match(t[0])]
         if hits:
-            found.append(tokens[max(0, hits[0] - AROUND) : hits[-1] + AROUND + 1])
+            first, last = max(0, hits[0] - AROUND), min(len(tokens), hits[-1] + AROUND + 1)
+            while first and joined(tokens[first - 1], tokens[first]):
+                first -= 1
+            while last < len(tokens) and joined(tokens[last - 1], tokens[last]):
+                last += 1
+            found.append(tokens[first:last])
     return found
 
 
@@ -213,6 +223,15 @@ def labelled_spans(tokens: list[tuple[str, int, int]], labels: list[int]) -> lis
     return spans
 
 
+def whole(span: Span, text: str) -> Span:
+    """The span, if an address, with the characters that run on at its ends."""
+    kind, start, end = span
+    if kind != "email":
+        return span
+    name = NAME.search(text, max(0, start - 64), start)
+    return kind, name.start(), PLACE.match(text, end, end + 255).end()
+
+
 def plausible(span: Span, text: str) -> bool:
     """Whole values only: enough digits and no letters, or an address with a place in it."""
     value = text[span[1] : span[2]]
@@ -235,7 +254,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         places = [(i, p) for i, t in enumerate(values) for p in passages(t)]
         more: list[list[Span]] = [[] for _ in values]
         for (i, tokens), labels in zip(places, field.decode([[t[0] for t in p] for _, p in places])):
-            more[i] += [s for s in labelled_spans(tokens, labels) if plausible(s, values[i])]
+            more[i] += [whole(s, values[i]) for s in labelled_spans(tokens, labels) if plausible(s, values[i])]
         return span_rows(base, [apart(m, b) for m, b in zip(more, base)])
 
     found = F.arrow_udf(search, SPANS)
