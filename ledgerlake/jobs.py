@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import drops, marts, models, profiling, quality, questions, refresh
+from ledgerlake.plans import deliveries, drops, marts, models, profiling, quality, questions, refresh
 from ledgerlake.plans.warehouse import session_warehouse
 from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources import drop_lines
@@ -383,3 +383,26 @@ def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loan_maturity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return questions.loan_maturity_profile(_wh(spark, source_dir))
+
+
+# -- dated deliveries ---------------------------------------------------------
+def apply_extract_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all deliveries to the session's stored tables; those applied before are skipped."""
+    raw = {entity: deliveries.read_deliveries(spark, source_dir, entity) for entity in deliveries.SOURCES}
+    return deliveries.apply_extract_deliveries(raw, f"{_wh(spark, source_dir).root}/deliveries")
+
+
+def customer_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record what changed in deliveries not seen before, then read the whole history."""
+    raw = deliveries.read_deliveries(spark, source_dir, "customers")
+    return deliveries.record_attribute_history(raw, f"{_wh(spark, source_dir).root}/deliveries")
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = deliveries.read_deliveries(spark, source_dir, "customers")
+    return deliveries.customer_versions(deliveries.clean_deliveries(raw, "customers"), deliveries.delivery_days(raw))
+
+
+def branch_balance_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = deliveries.read_deliveries(spark, source_dir, "accounts")
+    return deliveries.balance_movement(deliveries.clean_deliveries(raw, "accounts"), deliveries.delivery_days(raw))

@@ -13,7 +13,7 @@ def survivor_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per ``key``: the first row in ``order_by`` order.
 
     Planned as a shuffle on the key with ``WindowGroupLimit`` applied on both

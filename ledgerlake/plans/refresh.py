@@ -29,7 +29,7 @@ from ledgerlake.plans import marts, quality
 from ledgerlake.plans.warehouse import DEFAULT_AS_OF, DEFAULT_LOADED_AT, GOLD_TABLES, Warehouse
 from ledgerlake.schemas import ENTITIES, KEYS
 from ledgerlake.sources.extracts import csv_ingest, read_extract
-from ledgerlake.sources.sinks import publish_views, write_if_empty
+from ledgerlake.sources.sinks import fs_path, publish_views, remove_own_folder, write_if_empty
 
 LOAD_ORDER = ("branches", "customers", "accounts", "transactions", "loans", "complaints")
 GOLD_KEYS = {
@@ -50,19 +50,6 @@ def _report(spark: SparkSession, rows: list[tuple], with_quarantine: bool = Fals
     return spark.createDataFrame(rows, schema)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def load_bronze(spark: SparkSession, source_dir: str, root: str, source_format: str = "parquet") -> DataFrame:
     """Land the six raw extracts unchanged as all-string bronze tables.
 
@@ -97,14 +84,14 @@ def validate_table(df: DataFrame, key: str, flags: list[str]) -> list[str]:
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    fs, to = _fs_path(spark, target)
+    fs, to = fs_path(spark, target)
     fs.mkdirs(to.getParent())
-    if not fs.rename(_fs_path(spark, source)[1], to):
+    if not fs.rename(fs_path(spark, source)[1], to):
         raise OSError(f"cannot move {source} to {target}")
 
 
 def _folders(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return sorted(f.getPath().getName() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
@@ -118,7 +105,7 @@ def finish_publishing(spark: SparkSession, root: str) -> None:
         for layer in _folders(spark, f"{root}/_ready/{run}"):
             for name in _folders(spark, f"{root}/_ready/{run}/{layer}"):
                 target = f"{root}/{layer}/{name}"
-                fs, hpath = _fs_path(spark, target)
+                fs, hpath = fs_path(spark, target)
                 if fs.exists(hpath):
                     _move(spark, target, f"{root}/_replaced/{run}/{layer}/{name}")
                 _move(spark, f"{root}/_ready/{run}/{layer}/{name}", target)
@@ -155,7 +142,7 @@ def load_silver(
         quarantine.write.mode("overwrite").parquet(f"{stage}/quarantine/{entity}")
         rows.append(("silver", entity, table.count(), spark.read.parquet(f"{stage}/quarantine/{entity}").count()))
     _publish(spark, root, stage, [f"{layer}/{e}" for layer in ("silver", "quarantine") for e in LOAD_ORDER])
-    _remove_own_folder(spark, stage)
+    remove_own_folder(spark, stage)
     return _report(spark, rows, with_quarantine=True)
 
 
@@ -182,7 +169,7 @@ def load_gold(
             raise ValidationError(f"gold {name}: {', '.join(problems)}")
         rows.append(("gold", name, table.count()))
     _publish(spark, root, stage, [f"gold/{name}" for name in GOLD_TABLES[1:]])
-    _remove_own_folder(spark, stage)
+    remove_own_folder(spark, stage)
     return _report(spark, rows)
 
 
@@ -208,7 +195,7 @@ def merge_drops(spark: SparkSession, root: str, lines: DataFrame, loaded_at: str
     result.bad_lines.write.parquet(f"{stage}/quarantine/drop_lines")
     result.null_keys.write.parquet(f"{stage}/quarantine/drop_null_keys")
     _publish(spark, root, stage, ["silver/transactions", "quarantine/drop_lines", "quarantine/drop_null_keys"])
-    _remove_own_folder(spark, stage)
+    remove_own_folder(spark, stage)
     return spark.read.parquet(f"{root}/silver/transactions")
 
 

@@ -71,7 +71,12 @@ def standard_transaction_type(c: str | Column) -> Column:
     return expr.otherwise(proper_case(col))
 
 
-def _loaded(loaded_at: str) -> Column:
+def _extra(raw: DataFrame, entity: str) -> list[str]:
+    """Columns beside those of the extract, which cleaning passes on."""
+    return [c for c in raw.columns if c not in RAW_COLUMNS[entity]]
+
+
+def _loaded(loaded_at: str | None) -> Column:
     return F.lit(loaded_at).cast("timestamp_ntz").alias("dwh_create_date")
 
 
@@ -103,6 +108,7 @@ def clean_customers(raw: DataFrame, loaded_at: str) -> DataFrame:
         trim_spaces("employment_status").alias("employment_status"),
         parse_decimal("annual_income").alias("annual_income"),
         _loaded(loaded_at),
+        *_extra(raw, "customers"),
     )
 
 
@@ -116,6 +122,7 @@ def clean_accounts(raw: DataFrame, loaded_at: str) -> DataFrame:
         trim_spaces("account_status").alias("account_status"),
         parse_decimal("current_balance").alias("current_balance"),
         _loaded(loaded_at),
+        *_extra(raw, "accounts"),
     )
 
 
@@ -132,8 +139,7 @@ def clean_transactions(raw: DataFrame, loaded_at: str | None) -> DataFrame:
     ]
     if loaded_at is not None:
         cols.append(_loaded(loaded_at))
-    extra = [c for c in raw.columns if c not in RAW_COLUMNS["transactions"]]
-    return raw.select(*cols, *extra)
+    return raw.select(*cols, *_extra(raw, "transactions"))
 
 
 def clean_loans(raw: DataFrame, loaded_at: str) -> DataFrame:

@@ -32,6 +32,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def fs_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as an object of it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists in its file system."""
+    fs, hpath = fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling run created."""
+    fs, hpath = fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def write_if_empty(df: DataFrame, path: str, expected_rows: int = 1) -> DataFrame:
     """Write ``df`` only when ``path`` has no table or one of fewer than ``expected_rows``."""
     spark = df.sparkSession

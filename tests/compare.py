@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = (
     "bank_branches", "bank_customers", "bank_accounts", "bank_transactions",
-    "bank_loans", "bank_complaints", "extract_lines",
+    "bank_loans", "bank_complaints", "extract_lines", "bank_customer_deliveries", "bank_account_deliveries",
 )
 
 
