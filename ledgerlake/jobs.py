@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import deliveries, drops, marts, models, profiling, quality, questions, refresh
+from ledgerlake.plans import deliveries, drops, marts, models, profiling, quality, questions, refresh, scorecard
 from ledgerlake.plans.warehouse import session_warehouse
 from ledgerlake.schemas import ENTITIES
 from ledgerlake.sources import drop_lines
@@ -352,14 +352,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streaming ----------------------------------------------------------------
 def streaming_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream every available drop line, then read the current versions."""
-    sink = stream_drops.run_drop_ingest(spark, source_dir, scratch_root(spark))
+    """Stream the drop lines not read before in this session, then read the current versions."""
+    sink = stream_drops.run_drop_ingest(spark, source_dir, f"{_wh(spark, source_dir).root}/drop_stream")
     return stream_drops.current_transactions(spark, sink)
 
 
 def streaming_daily_channel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream every available drop line, then total first arrivals per day and channel."""
-    sink = stream_drops.run_drop_ingest(spark, source_dir, scratch_root(spark))
+    """Stream the drop lines not read before in this session, then total what arrived on time."""
+    sink = stream_drops.run_drop_ingest(spark, source_dir, f"{_wh(spark, source_dir).root}/drop_stream")
     return stream_drops.daily_channel_totals(spark, sink)
 
 
@@ -406,3 +406,27 @@ def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def branch_balance_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = deliveries.read_deliveries(spark, source_dir, "accounts")
     return deliveries.balance_movement(deliveries.clean_deliveries(raw, "accounts"), deliveries.delivery_days(raw))
+
+
+# -- reports over several reports ---------------------------------------------
+def regional_kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecard.regional_kpi_scorecard(_wh(spark, source_dir))
+
+
+def single_customer_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecard.single_customer_view(_wh(spark, source_dir))
+
+
+def monthly_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = drop_lines.read_lines(spark, source_dir)
+    return scorecard.monthly_restatement(_wh(spark, source_dir), lines, f"{scratch_root(spark)}/latest")
+
+
+def enforce_text_widths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the clean tables strictly into a fresh folder and return the list of values that are too long."""
+    root = scratch_root(spark)
+    try:
+        refresh.load_silver(spark, root, bronze={e: read_extract(spark, source_dir, e) for e in ENTITIES}, strict_widths=True)
+    except refresh.TextWidthError:
+        pass  # The list says which tables were refused and why.
+    return spark.read.parquet(f"{root}/reports/text_widths")

@@ -28,6 +28,7 @@ from ledgerlake.schemas import (
     KEYS,
     NUMERIC_COLUMNS,
     RAW_COLUMNS,
+    STATUS_WIDTH,
     TEXT_WIDTHS,
 )
 
@@ -299,14 +300,37 @@ def customer_identity_clusters(wh: Warehouse) -> DataFrame:
     return skew_safe_join(linked, groups, "_address", "inner").select("customer_id", "cluster_id", "cluster_size")
 
 
+def declared_widths(entity: str, table: DataFrame) -> dict[str, int]:
+    """Declared width of each text column of a clean table."""
+    widths = {c: ID_WIDTH for c in table.columns if c in ID_COLUMNS}
+    return widths | {c: w for c, w in TEXT_WIDTHS.items() if c in table.columns}
+
+
+def too_long_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every text value of the clean ``tables`` with more characters than its column's declared width.
+
+    One narrow pass over each table: columns are tested side by side and only
+    offending values become rows.
+    """
+    frames = []
+    for entity, table in tables.items():
+        widths = declared_widths(entity, table) | ({"account_status": STATUS_WIDTH} if entity == "accounts" else {})
+        values = [
+            F.when(F.length(c) > w, F.struct(F.lit(c).alias("column_name"), F.lit(w).alias("declared_width"), F.length(c).alias("value_length")))
+            for c, w in widths.items()
+        ]
+        found = table.select(F.col(KEYS[entity]).alias("key_value"), F.explode(F.array_compact(F.array(*values))).alias("v"))
+        frames.append(found.select(F.lit(entity).alias("table_name"), "key_value", "v.*"))
+    return _union(frames)
+
+
 def validate_clean_tables(wh: Warehouse) -> DataFrame:
     """Schema, key and width checks on clean tables built without dedup."""
     frames = []
     for entity in ENTITIES:
         clean = silver_jobs.CLEANERS[entity](wh.bronze(entity), wh.loaded_at)
         key = KEYS[entity]
-        widths = {c: ID_WIDTH for c in clean.columns if c in ID_COLUMNS}
-        widths.update({c: w for c, w in TEXT_WIDTHS.items() if c in clean.columns})
+        widths = declared_widths(entity, clean)
         too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(F.trim(c)) > w, F.lit(False)) for c, w in widths.items()])
         stats = clean.agg(
             F.count_if(F.col(key).isNull()).alias("null_key"),

@@ -670,11 +670,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_
 STREAMING_DAILY_CHANNEL_TOTALS_SQL = _drops("""
 SELECT transaction_date, upper(transaction_channel) AS channel, count(*) AS transaction_count,
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
-FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, file_name, line_no) AS rn FROM drop_clean)
-WHERE rn = 1 AND transaction_date IS NOT NULL AND arrived_at < CAST(transaction_date + 8 AS TIMESTAMP)
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrived_at, file_name, line_no) AS rn FROM drop_clean
+      WHERE transaction_date IS NOT NULL AND arrived_at < CAST(transaction_date + 8 AS TIMESTAMP))
+WHERE rn = 1
 GROUP BY 1, 2""")
 
-MERGE_TRANSACTION_DROPS_SQL = LAYERS_SQL + "," + _PARSED_LINES.rstrip() + f""",
+_MERGED_SQL = LAYERS_SQL + "," + _PARSED_LINES.rstrip() + f""",
 winners AS (
   SELECT transaction_id, account_id, transaction_date, transaction_type, amount, merchant_name, transaction_channel,
          coalesce(account_id IN (SELECT account_id FROM silver_accounts), false) AS is_valid_account,
@@ -683,7 +684,8 @@ winners AS (
         FROM drop_clean) WHERE rn = 1),
 merged AS (
   SELECT * FROM silver_transactions WHERE transaction_id NOT IN (SELECT transaction_id FROM winners)
-  UNION ALL SELECT * FROM winners)
+  UNION ALL SELECT * FROM winners)"""
+MERGE_TRANSACTION_DROPS_SQL = _MERGED_SQL + f"""
 SELECT transaction_id, account_id, transaction_date, transaction_type, amount,
        {_conform('merchant_name')} AS merchant_name, {_conform('transaction_channel')} AS transaction_channel,
        is_valid_account, dwh_create_date
@@ -735,3 +737,70 @@ SELECT CAST(year(loan_end_date) AS INTEGER) AS maturity_year, loan_type, count(*
        CAST(sum(loan_amount) AS DECIMAL(28,2)) AS total_loan_amount
 FROM silver_loans WHERE lower(loan_status) = 'active' AND loan_end_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2""")
+
+# -- reports over several reports -------------------------------------------------------------
+REGIONAL_KPI_SCORECARD_SQL = _q("""
+SELECT region, grouping(region) = 1 AS is_total, count(DISTINCT active) AS active_customers,
+       CAST(coalesce(sum(balance), 0) AS DECIMAL(28,2)) AS total_balance,
+       count(*) FILTER (WHERE kind = 't') AS total_transactions, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_transaction_amount,
+       count(*) FILTER (WHERE kind = 'l') AS total_loans, CAST(coalesce(sum(loan), 0) AS DECIMAL(28,2)) AS total_loan_amount,
+       CAST(count(*) FILTER (WHERE bad) AS DOUBLE) / nullif(count(*) FILTER (WHERE kind = 'l'), 0) AS default_rate,
+       count(*) FILTER (WHERE kind = 'c') AS total_complaints, CAST(avg(days) AS DOUBLE) AS avg_resolution_days
+FROM (
+  SELECT 'a' AS kind, b.region, CASE WHEN lower(s.account_status) = 'active' THEN a.CustomerKey END AS active, s.current_balance AS balance,
+         NULL AS amount, NULL AS loan, NULL AS bad, NULL AS days
+  FROM silver_accounts s JOIN dim_account a USING (account_id) LEFT JOIN dim_branch b ON a.BranchKey = b.BranchKey
+  UNION ALL
+  SELECT 't', b.region, NULL, NULL, f.Amount, NULL, NULL, NULL
+  FROM fact_transactions f JOIN dim_account a ON f.AccountKey = a.AccountKey LEFT JOIN dim_branch b ON a.BranchKey = b.BranchKey
+  UNION ALL
+  SELECT 'l', r.region, NULL, NULL, NULL, f.LoanAmount, lower(d.loan_status) = 'defaulted', NULL
+  FROM fact_loans f JOIN dim_loan d ON f.LoanKey = d.LoanKey
+  LEFT JOIN (SELECT a.CustomerKey, arg_min(b.region, lower(b.region) || chr(1) || b.region) AS region
+             FROM dim_account a JOIN dim_branch b ON a.BranchKey = b.BranchKey GROUP BY a.CustomerKey) r ON f.CustomerKey = r.CustomerKey
+  UNION ALL
+  SELECT 'c', b.region, NULL, NULL, NULL, NULL, NULL, f.ResolutionDays
+  FROM fact_complaints f LEFT JOIN dim_branch b ON f.BranchKey = b.BranchKey)
+GROUP BY ROLLUP (region)""")
+
+SINGLE_CUSTOMER_VIEW_SQL = _q("""
+SELECT person_id, list(customer_id ORDER BY customer_id) AS customer_ids, count(*) AS customer_count,
+       first(first_name ORDER BY customer_id) AS first_name, first(last_name ORDER BY customer_id) AS last_name,
+       first(date_of_birth ORDER BY customer_id) AS date_of_birth,
+       CAST(sum(total_accounts) AS BIGINT) AS total_accounts, CAST(sum(total_balance) AS DECIMAL(28,2)) AS total_balance,
+       CAST(sum(total_transactions) AS BIGINT) AS total_transactions, CAST(sum(total_transaction_amount) AS DECIMAL(28,2)) AS total_transaction_amount,
+       CAST(sum(total_loans) AS BIGINT) AS total_loans, CAST(sum(total_loan_amount) AS DECIMAL(28,2)) AS total_loan_amount,
+       CAST(sum(total_complaints) AS BIGINT) AS total_complaints
+FROM (SELECT r.*, s.date_of_birth,
+             CASE WHEN s.is_email_valid THEN min(r.customer_id) OVER (PARTITION BY s.is_email_valid, lower(s.email)) ELSE r.customer_id END AS person_id
+      FROM cust_rollup r JOIN silver_customers s ON r.customer_id = s.customer_id)
+GROUP BY person_id""")
+
+MONTHLY_RESTATEMENT_SQL = _MERGED_SQL + """,
+versions AS (
+  SELECT * FROM (
+    SELECT transaction_id, transaction_date AS d, amount, is_valid_account, 'before' AS version FROM silver_transactions
+    UNION ALL SELECT transaction_id, transaction_date, amount, is_valid_account, 'after' FROM merged)
+  WHERE is_valid_account AND d IN (SELECT FullDate FROM dim_date)),
+pairs AS (
+  SELECT coalesce(b.m, a.m) AS m, b.m IS NOT NULL AS was, a.m IS NOT NULL AS is_now, b.amount AS old, a.amount AS new
+  FROM (SELECT *, date_trunc('month', d) AS m FROM versions WHERE version = 'before') b
+  FULL JOIN (SELECT *, date_trunc('month', d) AS m FROM versions WHERE version = 'after') a ON a.transaction_id = b.transaction_id AND a.m = b.m)
+SELECT CAST(year(m) AS INTEGER) AS Year, CAST(month(m) AS INTEGER) AS Month,
+       count(*) FILTER (WHERE was) AS transactions_before, CAST(coalesce(sum(old), 0) AS DECIMAL(28,2)) AS amount_before,
+       count(*) FILTER (WHERE NOT was) AS added_transactions, count(*) FILTER (WHERE NOT is_now) AS removed_transactions,
+       count(*) FILTER (WHERE was AND is_now AND old IS DISTINCT FROM new) AS changed_transactions,
+       count(*) FILTER (WHERE is_now) AS transactions_after, CAST(coalesce(sum(new), 0) AS DECIMAL(28,2)) AS amount_after
+FROM pairs GROUP BY m"""
+
+
+def _too_long(entity: str) -> str:
+    cols = _RAW[entity][1]
+    widths = {c: 20 for c in cols if c in _IDS} | {c: w for c, w in (_WIDTHS | {"account_status": 20}).items() if c in cols}
+    return _union_all([
+        f"SELECT '{entity}' AS table_name, {cols[0]} AS key_value, '{c}' AS column_name, {w} AS declared_width, length({c}) AS value_length "
+        f"FROM silver_{entity} WHERE length({c}) > {w}" for c, w in widths.items()
+    ])
+
+
+ENFORCE_TEXT_WIDTHS_SQL = _q(_union_all([_too_long(e) for e in _RAW]))

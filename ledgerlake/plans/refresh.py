@@ -23,9 +23,10 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.constraints import constraint_violations
-from ledgerlake.plans import marts, quality
+from ledgerlake.plans import marts, profiling, quality
 from ledgerlake.plans.warehouse import DEFAULT_AS_OF, DEFAULT_LOADED_AT, GOLD_TABLES, Warehouse
 from ledgerlake.schemas import ENTITIES, KEYS
 from ledgerlake.sources.extracts import csv_ingest, read_extract
@@ -43,11 +44,16 @@ class ValidationError(RuntimeError):
     """A staged table broke its key or flag constraints."""
 
 
+class TextWidthError(ValidationError):
+    """Clean tables hold text over its declared width and were not replaced."""
+
+
+_REPORT = "layer string, table_name string, row_count bigint, quarantined_rows bigint"
+
+
 def _report(spark: SparkSession, rows: list[tuple], with_quarantine: bool = False) -> DataFrame:
-    schema = "layer string, table_name string, row_count bigint"
-    if with_quarantine:
-        schema += ", quarantined_rows bigint"
-    return spark.createDataFrame(rows, schema)
+    report = spark.createDataFrame(rows, _REPORT)
+    return report if with_quarantine else report.drop("quarantined_rows")
 
 
 def load_bronze(spark: SparkSession, source_dir: str, root: str, source_format: str = "parquet") -> DataFrame:
@@ -57,17 +63,24 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, source_format:
     ``'csv'`` (``<entity>.csv`` with a header row), whose rejected lines are
     stored under ``bronze_quarantine``.  Returns the load report.
     """
+    return _report(spark, _land_bronze(spark, source_dir, root, source_format))
+
+
+def _land_bronze(spark: SparkSession, source_dir: str, root: str, source_format: str) -> list[tuple]:
+    """Land the extracts; per table its rows, and the CSV lines held back."""
     rows = []
     for entity in ENTITIES:
+        held_back = 0
         if source_format == "csv":
             raw, rejected = csv_ingest(spark, f"{source_dir.rstrip('/')}/{entity}.csv", entity)
             rejected.write.mode("overwrite").parquet(f"{root}/bronze_quarantine/{entity}")
+            held_back = spark.read.parquet(f"{root}/bronze_quarantine/{entity}").count()
         else:
             raw = read_extract(spark, source_dir, entity)
         target = f"{root}/bronze/{entity}"
         raw.write.mode("overwrite").parquet(target)
-        rows.append(("bronze", entity, spark.read.parquet(target).count()))
-    return _report(spark, rows)
+        rows.append(("bronze", entity, spark.read.parquet(target).count(), held_back))
+    return rows
 
 
 def _stored_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -120,12 +133,19 @@ def _publish(spark: SparkSession, root: str, stage: str, tables: list[str]) -> N
 
 
 def load_silver(
-    spark: SparkSession, root: str, loaded_at: str = DEFAULT_LOADED_AT, bronze: dict[str, DataFrame] | None = None
+    spark: SparkSession,
+    root: str,
+    loaded_at: str = DEFAULT_LOADED_AT,
+    bronze: dict[str, DataFrame] | None = None,
+    strict_widths: bool = False,
 ) -> DataFrame:
     """Rebuild the six clean tables; accounts before transactions.
 
     Reads the stored bronze tables under ``root`` unless ``bronze`` gives
-    the raw extracts directly.
+    the raw extracts directly.  With ``strict_widths`` a table that holds text
+    over its declared width is refused: every such value is listed in
+    ``reports/text_widths``, the other tables are replaced, and then the load
+    fails with :class:`TextWidthError`.
     """
     finish_publishing(spark, root)
     stage = f"{root}/_staging/{uuid.uuid4().hex}"
@@ -141,8 +161,16 @@ def load_silver(
         quarantine = wh.quarantine(entity)
         quarantine.write.mode("overwrite").parquet(f"{stage}/quarantine/{entity}")
         rows.append(("silver", entity, table.count(), spark.read.parquet(f"{stage}/quarantine/{entity}").count()))
-    _publish(spark, root, stage, [f"{layer}/{e}" for layer in ("silver", "quarantine") for e in LOAD_ORDER])
+    refused = set()
+    if strict_widths:
+        profiling.too_long_values({e: wh.silver(e) for e in LOAD_ORDER}).write.mode("overwrite").parquet(f"{root}/reports/text_widths")
+        refused = {r[0] for r in spark.read.parquet(f"{root}/reports/text_widths").select("table_name").distinct().collect()}
+    accepted = [e for e in LOAD_ORDER if e not in refused]
+    if accepted:
+        _publish(spark, root, stage, [f"{layer}/{e}" for layer in ("silver", "quarantine") for e in accepted])
     remove_own_folder(spark, stage)
+    if refused:
+        raise TextWidthError(f"text over its declared width in {', '.join(sorted(refused))}")
     return _report(spark, rows, with_quarantine=True)
 
 
@@ -161,13 +189,13 @@ def load_gold(
     wh = Warehouse(spark, source_dir=root, root=stage, as_of=as_of, stored=clean)
     days = wh.gold_plan("DimDate")
     calendar = write_if_empty(days, f"{root}/gold/DimDate", days.count())
-    rows = [("gold", "DimDate", calendar.count())]
+    rows = [("gold", "DimDate", calendar.count(), 0)]
     for name in GOLD_TABLES[1:]:
         table = wh.gold(name)
         problems = validate_table(table, GOLD_KEYS[name], [])
         if problems:
             raise ValidationError(f"gold {name}: {', '.join(problems)}")
-        rows.append(("gold", name, table.count()))
+        rows.append(("gold", name, table.count(), 0))
     _publish(spark, root, stage, [f"gold/{name}" for name in GOLD_TABLES[1:]])
     remove_own_folder(spark, stage)
     return _report(spark, rows)
@@ -217,17 +245,19 @@ def refresh_warehouse(
     loaded_at: str = DEFAULT_LOADED_AT,
     strict: bool = True,
     source_format: str = "parquet",
+    with_quarantine: bool = False,
 ) -> DataFrame:
     """Full refresh: bronze, silver, gold, then the assertion suite.
 
     Each layer starts only when the one before succeeded.  The assertion
     report is written to ``reports/assertions``, the marts are published as
     temporary views, and a failing check raises only after all ten ran.
-    Returns the union of the three load reports.
+    Returns the union of the three load reports, with ``quarantined_rows`` (CSV
+    lines or rows without a key that were held back) on request.
     """
-    bronze = load_bronze(spark, source_dir, root, source_format)
-    silver = load_silver(spark, root, loaded_at).select("layer", "table_name", "row_count")
-    gold = load_gold(spark, root, as_of)
+    bronze = _report(spark, _land_bronze(spark, source_dir, root, source_format), with_quarantine=True)
+    silver = load_silver(spark, root, loaded_at)
+    gold = load_gold(spark, root, as_of).withColumn("quarantined_rows", F.lit(0).cast("bigint"))
     wh = stored_warehouse(spark, root, as_of, loaded_at)
     publish_views(
         {
@@ -238,4 +268,5 @@ def refresh_warehouse(
         }
     )
     quality.run_assertion_suite(wh, f"{root}/reports/assertions", strict=strict)
-    return reduce(DataFrame.unionByName, [bronze, silver, gold])
+    report = reduce(DataFrame.unionByName, [bronze, silver, gold])
+    return report if with_quarantine else report.drop("quarantined_rows")

@@ -68,6 +68,7 @@ CONFORMED_COLUMNS = {
 
 # Declared text widths (characters of the trimmed value) of the clean tables.
 ID_WIDTH = 20
+STATUS_WIDTH = 20
 TEXT_WIDTHS = {
     "first_name": 50, "last_name": 50, "gender": 20, "email": 100, "phone_number": 20,
     "address": 200, "city": 50, "postcode": 20, "employment_status": 50,

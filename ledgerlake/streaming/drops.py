@@ -4,9 +4,8 @@ The stream reads the lines table as it grows (a folder source), parses and
 cleans each micro-batch with the same JVM-side expressions as the batch jobs,
 and lands it in a keyed record log with ``foreachBatch``:
 
-* ``records/batch_id=<n>``: the batch's good records, one per transaction id
-  per batch (the batch's latest *and* earliest arrival are both kept when
-  they differ, so either view can be answered);
+* ``records/batch_id=<n>``: the batch's good records, at most two per
+  transaction id: its latest arrival, and its first one that was on time;
 * ``quarantine/batch_id=<n>``: bad lines with a reason, and records with a
   NULL or blank id.
 
@@ -32,6 +31,8 @@ from ledgerlake.plans.silver import clean_transactions
 from ledgerlake.sources.drop_lines import LINES_SCHEMA, parse_drop_lines
 from ledgerlake.sources.sinks import materialize
 
+# Records that arrive more days after their date than this do not count in daily totals.
+LATE_DAYS = 7
 ARRIVAL = ("arrived_at", "file_name", "line_no")
 CURRENT_COLUMNS = (
     "transaction_id", "account_id", "transaction_date", "transaction_type", "amount",
@@ -54,20 +55,29 @@ def clean_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     their arrival columns; quarantine rows have ``file_name, line_no, line,
     reason``.
     """
-    parsed = parse_drop_lines(lines)
-    cleaned = clean_transactions(parsed.records, None).select(*CURRENT_COLUMNS)
-    null_keys = (
-        cleaned.filter(F.col("transaction_id").isNull())
-        .select("file_name", "line_no", F.lit(None).cast("string").alias("line"), F.lit("missing transaction_id").alias("reason"))
+    parsed = parse_drop_lines(lines, with_line=True)
+    cleaned = clean_transactions(parsed.records, None)
+    null_keys = cleaned.filter(F.col("transaction_id").isNull()).select(
+        "file_name", "line_no", "line", F.lit("missing transaction_id").alias("reason")
     )
-    records = cleaned.filter(F.col("transaction_id").isNotNull())
+    records = cleaned.filter(F.col("transaction_id").isNotNull()).select(*CURRENT_COLUMNS)
     return records, parsed.quarantine.unionByName(null_keys)
 
 
+def on_time(records: DataFrame) -> DataFrame:
+    """Dated records that arrived before midnight ``LATE_DAYS + 1`` days after their date."""
+    deadline = F.date_add(F.col("transaction_date"), LATE_DAYS + 1).cast("timestamp_ntz")
+    return records.filter(F.col("transaction_date").isNotNull() & (F.col("arrived_at") < deadline))
+
+
+def first_on_time(records: DataFrame) -> DataFrame:
+    """Per transaction id, its first arrival among those on time."""
+    return dedup_by_key(on_time(records), "transaction_id", [F.col(c).asc() for c in ARRIVAL])
+
+
 def _batch_extremes(records: DataFrame) -> DataFrame:
     latest = dedup_by_key(records, "transaction_id", [F.col(c).desc() for c in ARRIVAL])
-    earliest = dedup_by_key(records, "transaction_id", [F.col(c).asc() for c in ARRIVAL])
-    return latest.unionByName(earliest).distinct()
+    return latest.unionByName(first_on_time(records)).distinct()
 
 
 def write_batch(sink_dir: str):
@@ -109,17 +119,13 @@ def compact_current(spark: SparkSession, sink_dir: str, target: str) -> DataFram
     return materialize(current_transactions(spark, sink_dir), target)
 
 
-def daily_channel_totals(spark: SparkSession, sink_dir: str, late_days: int = 7) -> DataFrame:
-    """Per day and channel: first arrivals that were not more than ``late_days`` late.
+def daily_channel_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Per day and channel: transactions that arrived on time.
 
-    Each id counts once, by its first arrival; that record counts only with
-    a date and when it arrived before midnight ``late_days + 1`` days after
-    that date.  Channels are grouped ignoring case and shown upper-cased.
+    Each id counts once, by its first arrival that was on time; late or undated
+    records are ignored.  Channels are grouped ignoring case and shown upper-cased.
     """
-    first = dedup_by_key(_record_log(spark, sink_dir), "transaction_id", [F.col(c).asc() for c in ARRIVAL])
-    deadline = F.date_add(F.col("transaction_date"), late_days + 1).cast("timestamp_ntz")
-    on_time = first.filter(F.col("transaction_date").isNotNull() & (F.col("arrived_at") < deadline))
-    return on_time.groupBy("transaction_date", F.upper("transaction_channel").alias("channel")).agg(
+    return first_on_time(_record_log(spark, sink_dir)).groupBy("transaction_date", F.upper("transaction_channel").alias("channel")).agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").cast("decimal(28,2)").alias("total_amount")
     )
 

@@ -23,3 +23,15 @@ def test_every_csv_line_is_landed_or_rejected(spark, tmp_path):
 def test_numbers_ending_in_a_line_break_are_null(spark):
     df = spark.createDataFrame([("12.50\r",), ("12\n",), ("12",)], "v string")
     assert [tuple(r) for r in df.select(parse_decimal("v").cast("string"), parse_int("v")).collect()] == [(None, None), (None, None), ("12.00", 12)]
+
+
+def test_a_line_that_repeats_the_header_is_kept(spark, tmp_path):
+    header = "branch_id,branch_name,city,region,opening_date"
+    folder = tmp_path / "branches.csv"
+    folder.mkdir()
+    # Made-up parts: the header alone, and one that a faulty export repeats below it.
+    (folder / "1.csv").write_text(f"{header}\nB1,,,,\n{header}\n{header}\n\n")
+    (folder / "2.csv").write_text(f"{header}\n")
+    rows, rejected = csv_ingest(spark, str(folder), "branches")
+    assert sorted(r.branch_id for r in rows.collect()) == ["B1", "branch_id", "branch_id"]
+    assert [tuple(r)[1:] for r in rejected.collect()] == [("", "expected 5 fields, found 1")]

@@ -13,7 +13,7 @@ from tests.compare import diff, duckdb_rows
 NAMES = sorted(
     n[: -len("_SQL")].lower()
     for n in dir(reference_sql)
-    if n.endswith("_SQL") and n not in ("LAYERS_SQL", "PRE_CONFORM_SQL")
+    if n.endswith("_SQL") and not n.startswith("_") and n not in ("LAYERS_SQL", "PRE_CONFORM_SQL")
 )
 
 

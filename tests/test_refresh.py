@@ -82,3 +82,20 @@ def test_a_stop_while_publishing_loses_nothing(spark, scratch, monkeypatch):
         monkeypatch.setattr(refresh, "_move", move)
         refresh.finish_publishing(spark, root)
         assert stored() == [value, value]
+
+
+def test_tables_with_text_over_its_width_are_refused(spark, scratch):
+    from ledgerlake.schemas import ENTITIES
+    from tests.helpers import raw_frame
+
+    def load(region, **options):
+        rows = {"branches": [("B1", "  " + "n" * 100 + "  ", "Leeds", region, None)], "accounts": [("A1", None, None, "B1", None, "é" * 20, region[:2])]}
+        return refresh.load_silver(spark, scratch, bronze={e: raw_frame(spark, e, rows.get(e, [])) for e in ENTITIES}, **options)
+
+    stored = lambda entity, column: spark.read.parquet(f"{scratch}/silver/{entity}").first()[column]
+    load("10", strict_widths=True)
+    assert spark.read.parquet(f"{scratch}/reports/text_widths").isEmpty()
+    with pytest.raises(refresh.TextWidthError, match="in branches"):
+        load("20" + "é" * 49, strict_widths=True)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/reports/text_widths").collect()] == [("branches", "B1", "region", 50, 51)]
+    assert stored("branches", "region") == "10" and int(stored("accounts", "current_balance")) == 20
