@@ -140,7 +140,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     labelled = labelled.filter("toxic IN (0, 1)").select(F.col("doc_id").alias("_doc"), F.col("toxic").cast("double").alias("label"))
     some = labelled.filter(F.pmod(F.xxhash64("_doc"), F.lit(max(1, labelled.count() // SAMPLE))) == 0)
     # Few narrow rows by construction, so the texts stay where they are.
-    texts = docs.join(F.broadcast(some), F.col(key) == F.col("_doc")).select("label", text_or_empty(text).alias("text"), F.pmod(F.xxhash64("_doc", F.lit(5)), F.lit(5)).alias("part"))
+    texts = docs.select(F.col(key).alias("_doc"), text_or_empty(text).alias("text")).join(F.broadcast(some), "_doc").select("label", "text", F.pmod(F.xxhash64("_doc", F.lit(5)), F.lit(5)).alias("part"))
     texts = stage(texts)
     # Each step learns from rows that the steps before have not seen.
     stems = learn_stems(texts.filter("part > 2"))

@@ -78,7 +78,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 def nearest_vectors(spark, sf_dir: str) -> DataFrame:
     """The 20 best matches among all ``embeddings`` for every twentieth vector,
     over components in steps of 1/64."""
-    usable = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    usable = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("long"))
     vectors = stage(table(spark, sf_dir, "embeddings").filter(usable).select("vec_id", steps.alias("vector")))
     return top_k(vectors, vectors.filter("vec_id % 20 = 0"))
