@@ -9,11 +9,13 @@ a second signature in which all weigh the same: it agrees as often as the
 distinct shingles do, which is the similarity that verification applies.
 
 Texts that agree in a band of components meet in a bucket.  A bucket is never
-turned into all its pairs at once: it yields the maximum spanning tree of the
-estimated similarities, whose pairs are verified on the texts.  Where that
-refutes a pair, other pairs may still connect what it leaves separate, so the
-bucket is searched again for likely pairs between its parts until none is left
-unverified.  Connected documents form a class.
+turned into all its pairs: some buckets yield the maximum spanning tree of the
+estimated similarities, whose pairs are verified on the texts.  That connects
+large groups of copies, which share most buckets.  All buckets are then searched
+for likely pairs between texts that are still separate.  Where few pairs for
+each text do not settle a bucket, the rest is verified where the texts meet, and
+only pairs that connect separate parts leave the task.  Connected documents form
+a class.
 """
 
 from __future__ import annotations
@@ -37,11 +39,13 @@ ESTIMATE = 0.64
 BLOCK = 512
 # Central texts of a split bucket that all its blocks share.
 HUBS = 16
-# Likely pairs of a text with other parts of its bucket that are verified before all the rest.
+# Likely pairs of a text with other parts of its bucket that are verified before the rest.
 NEAREST = 4
 # Pairs of one document verified in one place.
 SPREAD = 200
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
+# One in this many buckets yields a spanning tree.
+TREES = 4
 FACTORS = np.random.default_rng(5).integers(1, 2**63, max(SHINGLE, ROWS), dtype="u8") * np.uint64(2) + np.uint64(1)
 
 
@@ -179,22 +183,60 @@ def bucket_links(rows: DataFrame, counts: DataFrame, signatures: DataFrame) -> D
     return links if further is None else links.unionByName(further)
 
 
-def crossing_links(rows: list[dict], nearest: int | None) -> list[dict]:
-    """Likely pairs of a text ``apart`` with one of another part, at most ``nearest`` for each."""
+def crossing_links(rows: list[dict]) -> list[dict]:
+    """The NEAREST likely pairs of each text ``apart`` with texts of other parts."""
     own, apart = [r for r in rows if not r["apart"]], [r for r in rows if r["apart"]]
-    if not own or not apart:
-        return []
     signatures, parts, links = _signatures(own), np.array([r["part"] for r in own]), []
     for row, other in zip(apart, _signatures(apart)):
         alike = np.where(parts == row["part"], 0.0, (signatures == other).mean(axis=1))
-        order = np.argsort(-alike, kind="stable")[:nearest]
+        order = np.argsort(-alike, kind="stable")[:NEAREST]
         found = [own[i]["id"] for i in order[alike[order] >= ESTIMATE]]
         links += [{"a": min(i, row["id"]), "b": max(i, row["id"])} for i in found]
     return links
 
 
-def separate_links(rows: DataFrame, signatures: DataFrame, labels: DataFrame, nearest: int | None) -> DataFrame:
-    """Likely links (a, b) between parts (``labels``: id, label) of the same bucket of ``rows`` (key, id).
+def unsettled(rows: list[dict]) -> list[dict]:
+    """The texts that are likely copies of a text of another part, each linked to itself."""
+    own, apart = [r for r in rows if not r["apart"]], [r for r in rows if r["apart"]]
+    signatures, parts, found = _signatures(own), np.array([r["part"] for r in own]), set()
+    for row, other in zip(apart, _signatures(apart)):
+        likely = np.flatnonzero((parts != row["part"]) & ((signatures == other).mean(axis=1) >= ESTIMATE))
+        if len(likely):
+            found |= {row["id"], *(own[i]["id"] for i in likely)}
+    return [{"a": i, "b": i} for i in sorted(found)]
+
+
+def share_enough(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two sets of shingles are SIMILARITY alike."""
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return common >= SIMILARITY * (len(left) + len(right) - common)
+
+
+def connecting_links(rows: list[dict]) -> list[dict]:
+    """Verified pairs that connect separate parts: fewer than there are parts, whatever the pairs."""
+    own, apart = [r for r in rows if not r["apart"]], [r for r in rows if r["apart"]]
+    items = {r["id"]: np.frombuffer(r["items"], "u8") for r in rows}
+    above = {r["part"]: r["part"] for r in rows}
+
+    def part_of(part: int) -> int:
+        while above[part] != part:
+            above[part] = part = above[above[part]]
+        return part
+
+    signatures, links = _signatures(own), []
+    for row, other in zip(apart, _signatures(apart)):
+        alike = (signatures == other).mean(axis=1)
+        for i in np.argsort(-alike, kind="stable")[: np.count_nonzero(alike >= ESTIMATE)]:
+            mine, its = part_of(row["part"]), part_of(own[i]["part"])
+            if mine != its and share_enough(items[row["id"]], items[own[i]["id"]]):
+                above[mine] = its
+                links.append({"a": min(own[i]["id"], row["id"]), "b": max(own[i]["id"], row["id"])})
+    return links
+
+
+def separate_links(rows: DataFrame, known: DataFrame, labels: DataFrame, search) -> DataFrame:
+    """What ``search`` finds (key, a, b) between parts (``labels``: id, label) of the same bucket of
+    ``rows`` (key, id), given what is ``known`` (id, bytes, ...) of the texts.
 
     Every text outside the largest part of its bucket meets the whole bucket,
     a block of each at a time.
@@ -202,7 +244,8 @@ def separate_links(rows: DataFrame, signatures: DataFrame, labels: DataFrame, ne
 
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def crossing(buckets: pa.Array) -> pa.Array:
-        return pa.array([crossing_links(b.as_py(), nearest) for b in buckets], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+        found = (b.as_py() for b in buckets)
+        return pa.array([search(b) if len({r["apart"] for r in b}) == 2 else [] for b in found], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     parts = stage(rows.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("part")))
     sizes = parts.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
@@ -212,13 +255,18 @@ def separate_links(rows: DataFrame, signatures: DataFrame, labels: DataFrame, ne
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     own = placed.select("key", "id", "part", F.pmod(F.xxhash64("id"), blocks).alias("block"), each(shares).alias("share"), F.lit(False).alias("apart"))
     apart = placed.filter("part <> main").select("key", "id", "part", each(blocks).alias("block"), F.pmod(F.xxhash64("id"), shares).alias("share"), F.lit(True).alias("apart"))
-    members = F.collect_list(F.struct("id", "part", "apart", "bytes")).alias("members")
-    grouped = own.unionByName(apart).join(signatures, "id").groupBy("key", "block", "share").agg(members)
-    return grouped.select(F.explode(crossing("members")).alias("l")).select("l.*").distinct()
+    members = F.collect_list(F.struct("part", "apart", *known.columns)).alias("members")
+    grouped = own.unionByName(apart).join(known, "id").groupBy("key", "block", "share").agg(members)
+    return grouped.select("key", F.explode(crossing("members")).alias("l")).select("key", "l.*")
 
 
 def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``links`` whose ``texts`` (id, text) share enough of their distinct shingles."""
+    """The ``links`` whose ``texts`` (id, text) share enough of their distinct shingles.
+
+    ``links`` are stored and distinct.  Each is handled at the end that has more
+    of them, whose text is copied so that its links can be spread; the other end
+    then has few.
+    """
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -226,36 +274,46 @@ def verified(links: DataFrame, texts: DataFrame) -> DataFrame:
         for a, b in zip(left, right):
             if (a := a.as_py()) != known:
                 known, items = a, shingles(a)[0]
-            other = shingles(b.as_py())[0]
-            common = len(np.intersect1d(items, other, assume_unique=True))
-            found.append(common >= SIMILARITY * (len(items) + len(other) - common))
+            found.append(share_enough(items, shingles(b.as_py())[0]))
         return pa.array(found, pa.bool_())
 
-    # The text of a document with many links is copied, so that its links can be spread.
-    degrees = stage(links.groupBy("a").agg(F.count(F.lit(1)).alias("n")))
-    parts = F.ceil(F.col("n") / SPREAD)
+    degrees = stage(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+    of = lambda end: degrees.select(F.col("id").alias(end), "n")
+    counted = stage(join_counted(links.select("a", "b"), of("a"), ["a"]).withColumnRenamed("n", "n_a"))
+    counted = join_counted(counted, of("b"), ["b"])
+    turned = F.col("n") > F.col("n_a")
+    hub, end = F.when(turned, F.col("b")).otherwise(F.col("a")), F.when(turned, F.col("a")).otherwise(F.col("b"))
+    share = F.pmod(F.xxhash64(end), F.ceil(F.greatest("n", "n_a") / SPREAD)).alias("share")
     # Stored, so that its true size is known: where links are few, Spark leaves the texts in place.
-    spread = stage(join_counted(links, degrees, ["a"]).select("a", "b", F.pmod(F.xxhash64("b"), parts).alias("part")))
-    copies = texts.join(degrees, texts.id == degrees.a).select("a", F.col("text").alias("left"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-    pairs = spread.join(texts, spread.b == texts.id).select("a", "b", "part", F.col("text").alias("right")).join(copies, ["a", "part"])
-    return pairs.filter(alike("left", "right")).select("a", "b").distinct()
+    spread = stage(counted.select(hub.alias("hub"), end.alias("end"), share))
+    hubs = stage(spread.select("hub", "share").distinct())
+    copies = texts.join(hubs, texts.id == hubs.hub).select("hub", "share", F.col("text").alias("left"))
+    pairs = spread.join(texts, spread.end == texts.id).select("hub", "end", "share", F.col("text").alias("right")).join(copies, ["hub", "share"])
+    return pairs.filter(alike("left", "right")).select(F.least("hub", "end").alias("a"), F.greatest("hub", "end").alias("b")).distinct()
 
 
 def duplicate_links(rows: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect whatever the likely pairs of all buckets would connect."""
     counts = bucket_sizes(rows)
-    proposed = stage(bucket_links(rows, counts, signatures))
-    tried = stage(proposed.select("a", "b").distinct())
-    links = stage(verified(tried, texts))
-    # A tree whose links all hold leaves no likely pair between its parts, but a split bucket has several trees.
-    doubtful = proposed.join(links, ["a", "b"], "left_anti").select("key").unionByName(counts.filter(F.col("n") > BLOCK).select("key"))
-    searched = stage(join_counted(rows, stage(counts.join(doubtful.distinct(), "key")), ["key"]).select("key", "id"))
-    for nearest in (NEAREST, None):
-        more = stage(separate_links(searched, signatures, components(links), nearest).join(tried, ["a", "b"], "left_anti"))
-        if not more.isEmpty():
-            tried = stage(tried.unionByName(more))
-            links = stage(links.unionByName(verified(more, texts)))
-    return links
+    met = stage(join_counted(rows, counts, ["key"]).select("key", "id"))
+    some = F.pmod("key", F.lit(TREES)) == 0
+    trees = stage(bucket_links(met.filter(some), stage(counts.filter(some)), signatures).select("a", "b").distinct())
+    links = stage(verified(trees, texts))
+    more = stage(separate_links(met, signatures, components(links), crossing_links).select("a", "b").distinct().join(trees, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        links = stage(links.unionByName(verified(more, texts)))
+    labels = components(links)
+    rest = stage(separate_links(met, signatures, labels, unsettled).select("key", F.col("a").alias("id")).distinct())
+    if rest.isEmpty():
+        return links
+
+    @F.arrow_udf("binary")
+    def items(values: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py())[0].tobytes() for t in values], pa.binary())
+
+    known = stage(texts.join(rest.select("id").distinct(), "id").dropDuplicates(["id"]).select("id", items("text").alias("items")))
+    found = separate_links(rest, known.join(signatures, "id"), labels, connecting_links)
+    return stage(links.unionByName(found.select("a", "b").distinct()))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -76,3 +76,34 @@ def test_odd_texts_do_not_crash(spark):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, ODD_TEXTS)).collect()}
     assert classes == {i: 4 if i == 5 else i for i in range(len(ODD_TEXTS))}
     assert duplicate_classes(documents(spark, ODD_TEXTS).limit(0)).count() == 0
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    # Families of texts around the limit: copies of copies, each with more words changed.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng, texts = random.Random(3), []
+    for family in range(6):
+        base = [f"f{family}w{i}" for i in range(120)]
+        for _ in range(30):
+            copy = list(base)
+            for at in rng.sample(range(120), rng.choice([0, 1, 1, 2, 3, 4, 6, 12])):
+                copy[at] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    items = [set(near_duplicates.shingles(t)[0].tolist()) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if len(items[i] & items[j]) >= 0.8 * len(items[i] | items[j])]
+    found = {r.doc_id: r.class_id for r in duplicate_classes(documents(spark, texts)).collect()}
+    assert np.mean([found[i] == found[j] for i, j in links]) > 0.97
+    # No class holds more than the links connect.
+    label = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    assert all(label[i] == label[found[i]] for i in found)
+
+
+def test_a_bucket_puts_out_fewer_links_than_texts():
+    same = np.arange(50, dtype="u8").tobytes()
+    rows = [{"id": i, "part": i, "apart": apart, "bytes": bytes(near_duplicates.SIZE), "items": same} for i in range(40) for apart in (False, True)]
+    assert len(near_duplicates.connecting_links(rows)) == 39
+    different = [r | {"items": np.arange(50 * r["id"], 50 * r["id"] + 50, dtype="u8").tobytes()} for r in rows]
+    assert near_duplicates.connecting_links(different) == []
