@@ -172,16 +172,20 @@ class RandomField:
         return out
 
 
+def is_card(digits: str) -> bool:
+    """Whether a number is as long as a card's and ends in the right check digit (Luhn)."""
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return 13 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
 def base_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns that pass their checks."""
     found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
     found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
-        if 13 <= len(digits) <= 19:
-            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
-            if sum(d - 9 * (d > 9) for d in doubled) % 10 == 0:
-                found.append(("card", *m.span()))
+        if is_card(digits):
+            found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
     return found
@@ -233,11 +237,12 @@ def whole(span: Span, text: str) -> Span:
 
 
 def plausible(span: Span, text: str) -> bool:
-    """Whole values only: enough digits and no letters, or an address with a place in it."""
+    """Whole values only: enough digits and no letters, a valid card number, or an address with a place in it."""
     value = text[span[1] : span[2]]
     if span[0] == "email":
         return bool(re.search(r"(@|\bat\b).*\w\.\w", value))
-    return not re.search(r"[^\W\d_]", value) and len(NOT_DIGIT.sub("", value)) >= {"ip": 4, "card": 13, "phone": 9}[span[0]]
+    digits = NOT_DIGIT.sub("", value)
+    return not re.search(r"[^\W\d_]", value) and (is_card(digits) if span[0] == "card" else len(digits) >= {"ip": 4, "phone": 9}[span[0]])
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

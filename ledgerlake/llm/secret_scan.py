@@ -36,6 +36,8 @@ FINDINGS = 3000
 # Share of true findings that the threshold must keep, measured on findings kept from training.
 RECALL = 0.95
 BATCH = 2048
+# Texts whose candidates are looked at together.
+SLICE = 200
 
 
 def _classes() -> np.ndarray:
@@ -162,7 +164,12 @@ def base_spans(text: str) -> list[Span]:
 
 
 def scan(texts: list[str], network: CharacterNetwork) -> tuple[list[list[Span]], list[list[Span]]]:
-    """Base spans, and those that only the network finds, per text."""
+    """Base spans, and those that only the network finds, per text; some texts at a time."""
+    found = [scan_some(texts[at : at + SLICE], network) for at in range(0, len(texts), SLICE)]
+    return [spans for base, _ in found for spans in base], [spans for _, more in found for spans in more]
+
+
+def scan_some(texts: list[str], network: CharacterNetwork) -> tuple[list[list[Span]], list[list[Span]]]:
     base = [base_spans(t) for t in texts]
     places = [(i, *m.span()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)]
     starts = [window_starts(a, b) for _, a, b in places]
