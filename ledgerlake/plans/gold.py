@@ -79,8 +79,8 @@ def dim_loan(loans: DataFrame, stage_path: str) -> DataFrame:
 def fact_transactions(transactions: DataFrame, dim_acct: DataFrame, stage_path: str) -> DataFrame:
     """Dated transactions on known accounts, keyed by account, customer and day.
 
-    The account lookup is an inner join on ``account_id``; the busiest
-    account's rows are joined against a broadcast slice of the dimension.
+    The account lookup is an inner join on ``account_id``, with the rows of
+    the busiest accounts spread over several tasks.
     """
     kept = transactions.filter(F.col("is_valid_account") & F.col("transaction_date").isNotNull()).select(
         "transaction_id", "account_id", "transaction_date", "amount",
