@@ -3,9 +3,11 @@
 The merge table is compiled into a finite-state transducer over bytes.  A
 state holds the vocabulary tokens that may be growing at a position, each with
 the token before it; states are determinised when first met.  A prefix of a
-piece has exactly one encoding, so each step puts out the one token that ends
-the prefix read so far.  Which tokens stay is certain once none is growing
-across their end, so no lookahead exceeds the longest token.
+piece has exactly one encoding, so each step names the one token that ends the
+prefix read so far.  A later token starts within the longest token's length of
+the last byte read: what all prefixes that end there share is put out.
+
+Many short pieces take each step together, as numpy arrays.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ import base64
 import codecs
 import json
 import os
-import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -34,11 +37,19 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # White space before a space: the only place where a cut before a space could split a piece.
-SPACE_RUN = re.compile(r"\s ")
+SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "
 # Entries kept by each lazily filled table before it starts afresh.
-MAX_STEPS = 500_000
+MAX_STEPS = 1_000_000
 MAX_PAIRS = 500_000
 MAX_WORDS = 400_000
+# Pieces of at most this many bytes are encoded together; a longer one on its own.
+SHORT = 64
+# Bytes of a long piece read between two looks at what is certain.
+STRIDE = 1024
+# Bytes of the texts that are encoded together.
+SLICE = 1 << 23
+# Tokens that go through the decoder at a time.
+BLOCK = 4096
 ROOT = 0
 # Stands for the token before the first.
 START = (1 << 31) - 1
@@ -46,6 +57,47 @@ START = (1 << 31) - 1
 NEVER = 1 << 40
 
 
+class StepTable:
+    """Open-addressing hash table from keys to values, both non-negative, read by whole arrays."""
+
+    def __init__(self, capacity: int):
+        bits = max(4, int(capacity).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values, self.count = np.full(1 << bits, -1), np.zeros(1 << bits, "i8"), 0
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype("u8") * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype("i8")
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, -1 where it has none."""
+        slots = self._slots(keys)
+        held = self.keys[slots]
+        values = np.where(held == keys, self.values[slots], -1)
+        unsure = np.flatnonzero((held != keys) & (held >= 0))
+        while len(unsure):
+            slots[unsure] = (slots[unsure] + 1) & self.last
+            held = self.keys[slots[unsure]]
+            right = held == keys[unsure]
+            values[unsure[right]] = self.values[slots[unsure[right]]]
+            unsure = unsure[~right & (held >= 0)]
+        return values
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that the table does not hold; it grows before it is half full."""
+        if 2 * (self.count + len(keys)) > len(self.keys):
+            used = self.keys >= 0
+            keys, values = np.append(self.keys[used], keys), np.append(self.values[used], values)
+            self.__init__(4 * len(keys))
+        self.count += len(keys)
+        slots = self._slots(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[slots] < 0)
+            self.keys[slots[free]] = keys[free]
+            placed = self.keys[slots] == keys
+            self.values[slots[placed]] = values[placed]
+            keys, values, slots = keys[~placed], values[~placed], (slots[~placed] + 1) & self.last
+
+
 class Transducer:
     """Encodes one piece of bytes by ``ranks`` (token bytes to id)."""
 
@@ -69,6 +121,9 @@ class Transducer:
         self.left_edges: dict[int, list[tuple[bytes, int]]] = {}
         self.neighbours: dict[int, bool] = {}
         self.length = {i: len(t) for t, i in ranks.items()}
+        self.lengths = np.zeros(max(self.length) + 1, "i8")
+        self.lengths[list(self.length)] = list(self.length.values())
+        self.longest = int(self.lengths.max())
         self._forget()
 
     def merge(self, piece: bytes, below: int = NEVER) -> list[bytes]:
@@ -106,7 +161,8 @@ class Transducer:
             fits = len(self.merge(self.bytes_of[token])) == 1
         else:
             rank = self.ranks.get
-            fits = self._fits(START, token) and not any(
+            alone = self.neighbours.get(START << 32 | token)
+            fits = (self._fits(START, token) if alone is None else alone) and not any(
                 rank(a + b, NEVER) < a_absorbed and rank(a + b, NEVER) <= b_absorbed
                 for a, a_absorbed in self._edge(before, -1)
                 for b, b_absorbed in self._edge(token, 0)
@@ -121,10 +177,11 @@ class Transducer:
         """Start with the first state alone: nothing is growing, no token came before."""
         self.states = [((), START)]
         self.number = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
+        self.steps = StepTable(2 * MAX_STEPS)
 
-    def _step(self, key: int) -> tuple[int, int]:
-        """Next state (shifted by a byte) and the token that ends here, for a shifted state plus a byte."""
+    def _step(self, key: int) -> int:
+        """For a shifted state plus a byte: the token that ends here (upper half)
+        and the next state, shifted by a byte (lower half)."""
         growing, last = self.states[key >> 8]
         token, grown = None, []
         for node, before in (*growing, (ROOT, last)):
@@ -142,58 +199,74 @@ class Transducer:
         number = self.number.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
-        self.steps[key] = found = (number << 8, token)
+        return token << 32 | number << 8
+
+    def _advance(self, keys: np.ndarray) -> np.ndarray:
+        """``_step`` for many keys, each computed when first met."""
+        found = self.steps.find(keys)
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            new, place = np.unique(keys[missing], return_inverse=True)
+            values = np.fromiter(map(self._step, new.tolist()), "i8", len(new))
+            self.steps.add(new, values)
+            found[missing] = values[place]
         return found
 
-    def encode(self, piece: bytes) -> list[int]:
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        if len(self.steps) > MAX_STEPS:
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each of ``pieces``, none of them empty: all take a step at a time."""
+        if self.steps.count > MAX_STEPS:
             self._forget()
-        state, last, known = 0, [], self.steps.get
-        for byte in piece:
-            state, token = known(state | byte) or self._step(state | byte)
-            last.append(token)
-        at, back = len(piece), []
-        while at:
-            token = last[at - 1]
-            back.append(token)
-            at -= self.length[token]
-        return back[::-1]
-
-
-class WordCache(dict):
-    """Packs the ids of whole texts as little-endian uint32, word by word.
-
-    ``encode`` gives the ids of a string.  No piece spans a space that follows
-    a visible character, so each word is encoded once, with the space before
-    it, and looked up afterwards.
-    """
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            packed = self[word[:-1]] + self._pack(word[-1])
-        else:
-            packed = self._pack(" " + word)
-        self[word] = packed
-        return packed
-
-    def _pack(self, text: str) -> bytes:
-        ids = self.encode(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def pack(self, text: str) -> bytes:
-        if SPACE_RUN.search(text):
-            return self._pack(text)
-        first, *rest = text.split(" ")
-        return self._pack(first) + b"".join(map(self.__getitem__, rest))
+        read = np.frombuffer(b"".join(pieces), "u1")
+        sizes = np.fromiter(map(len, pieces), "i8", len(pieces))
+        starts = np.cumsum(sizes) - sizes
+        order = np.argsort(-sizes, kind="stable")
+        longer, begins = -sizes[order], starts[order]
+        last, state = np.zeros(len(read), "i8"), np.zeros(len(pieces), "i8")
+        for i in range(int(sizes.max(initial=0))):
+            at = begins[: np.searchsorted(longer, -i)] + i
+            found = self._advance(state[: len(at)] | read[at])
+            last[at], state = found >> 32, found & 0xFFFFFFFF
+        final, at, begins = np.zeros(len(read), bool), starts + sizes, starts
+        while len(at):
+            final[at - 1] = True
+            at = at - self.lengths[last[at - 1]]
+            inside = at > begins
+            at, begins = at[inside], begins[inside]
+        packed = last[final].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(final))[starts + sizes - 1].tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _certain(self, last: list[int]) -> int:
+        """How many bytes of the prefix read so far every longer prefix encodes alike."""
+        top = len(last)
+        open_ends = set(range(max(0, top - self.longest + 1), top + 1))
+        while len(open_ends) > 1:
+            if top in open_ends:
+                open_ends.remove(top)
+                open_ends.add(top - self.length[last[top - 1]])
+            top -= 1
+        return open_ends.pop()
+
+    def encode(self, piece: bytes) -> Iterator[int]:
+        """The ids of a piece of any length, each put out once no later byte can change it."""
+        state, last, memo = 0, [], {}
+        for n, byte in enumerate(piece, 1):
+            if len(memo) > MAX_STEPS:
+                memo.clear()
+            key = state | byte
+            found = memo.get(key)
+            if found is None:
+                found = memo[key] = int(self._advance(np.array([key]))[0])
+            state = found & 0xFFFFFFFF
+            last.append(found >> 32)
+            if n % STRIDE == 0 or n == len(piece):
+                at = certain = len(last) if n == len(piece) else self._certain(last)
+                back = []
+                while at:
+                    back.append(last[at - 1])
+                    at -= self.length[back[-1]]
+                yield from reversed(back)
+                del last[:certain]
 
 
 class Codec:
@@ -202,23 +275,76 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.vocabulary = [self.transducer.bytes_of.get(i, b"") for i in range(max(ranks.values()) + 1)]
-        self.encode = WordCache(self._ids).pack
-
-    def _ids(self, text: str) -> list[int]:
-        encode = self.transducer.encode
-        if text[1:].isalpha() and text[0] == " ":
-            return encode(text.encode())
-        return [i for piece in SPLIT.findall(text) for i in encode(piece.encode())]
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode the pieces of new ``words`` together."""
+        pieces, ends = [], []
+        for word in words:
+            if word[1:].isalpha() and word[0] == " ":
+                pieces.append(word)
+            else:
+                pieces += SPLIT.findall(word)
+            ends.append(len(pieces))
+        read = [p.encode() for p in pieces]
+        # A piece that is itself a token stays whole, even where no merges lead to it.
+        packed = [None if i is None else struct.pack("<I", i) for i in map(self.transducer.ranks.get, read)]
+        short = [n for n, b in enumerate(read) if packed[n] is None and len(b) <= SHORT]
+        for n, ids in zip(short, self.transducer.encode_short([read[n] for n in short])):
+            packed[n] = ids
+        for n, ids in enumerate(packed):
+            if ids is None:
+                packed[n] = np.fromiter(self.transducer.encode(read[n]), "<u4").tobytes()
+        found = (packed[a] if b - a == 1 else b"".join(packed[a:b]) for a, b in zip([0, *ends], ends))
+        self.known.update(zip(words, found))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL has none.
+
+        No piece spans a space that follows a visible character, so texts are
+        cut there, and each word is encoded once, with the space before it.
+        """
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype="i8")
+        cuts = np.unique([0, *np.searchsorted(sizes, np.arange(SLICE, sizes[-1] if len(sizes) else 0, SLICE)), len(texts)])
+        found = [self._encode_slice(pc.fill_null(texts[a:b], "")) for a, b in zip(cuts, cuts[1:])]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        spaced = pc.match_substring_regex(texts, SPACE_RUN)
+        plain = pc.split_pattern(texts.filter(pc.invert(spaced)), " ")
+        starts = np.zeros(len(plain.flatten()), bool)
+        starts[plain.offsets.to_numpy()[:-1]] = True
+        words = pc.binary_join_element_wise(pc.if_else(pa.array(starts), "", " "), plain.flatten(), "")
+        plain = pa.ListArray.from_arrays(plain.offsets, words)
+        others = pa.array([SPLIT.findall(t) for t in texts.filter(spaced).to_pylist()], pa.list_(pa.string()))
+        order = np.argsort(np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable"))
+        words = pa.concat_arrays([plain, others]).take(pa.array(order))
+
+        distinct = words.flatten().dictionary_encode()
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        keys = distinct.dictionary.to_pylist()
+        self._learn([w for w in keys if w not in self.known])
+        packed = [self.known[w] for w in keys]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        each = ids.take(distinct.indices)
+        before = np.append(0, np.cumsum(each.value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(pa.array(before[words.offsets.to_numpy() - words.offsets[0].as_py()], pa.int32()), each.flatten())
+
+    def encode(self, text: str) -> bytes:
+        """The ids of one text as little-endian uint32."""
+        return self.encode_all(pa.array([text])).flatten().to_numpy().tobytes()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.vocabulary.__getitem__, ids))
 
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text per token as it arrives; bytes of an unfinished character wait
-        in the UTF-8 state machine, invalid bytes become U+FFFD."""
+    def decode_stream(self, ids: Iterable[int], block: int = 1) -> Iterator[str]:
+        """Text per ``block`` tokens as they arrive; bytes of an unfinished character
+        wait in the UTF-8 state machine, invalid bytes become U+FFFD."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            yield machine.decode(self.vocabulary[i])
+        for some in batched(ids, block):
+            yield machine.decode(self.decode(some))
         yield machine.decode(b"", final=True)
 
 
@@ -264,17 +390,17 @@ def encode_column(spark, text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(name)
-        packed = [None if t is None else own.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype="i4")
-        values = pa.array(np.frombuffer(b"".join(p or b"" for p in packed), "<i4"))
-        offsets = pa.array(ends, mask=np.array([*(p is None for p in packed), False]))
-        return pa.ListArray.from_arrays(offsets, values)
+        ids = own.encode_all(texts)
+        return pc.if_else(texts.is_valid(), ids, None)
 
     return encode(text)
 
 
 def decode_column(spark, ids: Column, vocabulary: str) -> Column:
-    """The bytes that an array of token ids stands for; NULL gives NULL."""
+    """The UTF-8 text (binary) that an array of token ids stands for; NULL gives NULL.
+
+    Bytes that are not UTF-8 become U+FFFD.
+    """
     name = ship_vocabulary(spark, vocabulary)
 
     @F.arrow_udf("binary")
@@ -283,7 +409,8 @@ def decode_column(spark, ids: Column, vocabulary: str) -> Column:
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         sizes = lists.value_lengths().to_pylist()
         ends = np.cumsum([n or 0 for n in sizes])
-        return pa.array([None if n is None else own.decode(ids[end - n : end].tolist()) for n, end in zip(sizes, ends)], pa.binary())
+        texts = (None if n is None else own.decode_stream(ids[end - n : end].tolist(), BLOCK) for n, end in zip(sizes, ends))
+        return pa.array([None if t is None else "".join(t).encode() for t in texts], pa.binary())
 
     return decode(ids)
 

@@ -15,8 +15,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.bpe import SPLIT, WordCache, read_added_tokens, read_ranks, ship_vocabulary
+from ledgerlake.llm.bpe import SPLIT, read_added_tokens, read_ranks, ship_vocabulary
 from ledgerlake.llm.tables import table, text_or_empty
 
 CAPACITY = 2048
@@ -33,6 +34,10 @@ CAPACITY = 2048
 PIECE = 512
 # Pieces divided together.
 BATCH = 1000
+# White space before a space: the only place where a cut before a space could split a piece.
+SPACE_RUN = re.compile(r"\s ")
+# Words kept by the cache before it starts afresh.
+MAX_WORDS = 400_000
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
@@ -66,6 +71,39 @@ def pack_sizes(sizes: list[int], capacity: int = CAPACITY) -> list[list[int]]:
         windows += 1
 
 
+class WordCache(dict):
+    """Packs the ids of whole texts as little-endian uint32, word by word.
+
+    ``encode`` gives the ids of a string.  No piece spans a space that follows
+    a visible character, so each word is encoded once, with the space before
+    it, and looked up afterwards.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MAX_WORDS:
+            self.clear()
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            packed = self[word[:-1]] + self._pack(word[-1])
+        else:
+            packed = self._pack(" " + word)
+        self[word] = packed
+        return packed
+
+    def _pack(self, text: str) -> bytes:
+        ids = self.encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def pack(self, text: str) -> bytes:
+        if SPACE_RUN.search(text):
+            return self._pack(text)
+        first, *rest = text.split(" ")
+        return self._pack(first) + b"".join(map(self.__getitem__, rest))
+
+
 class Packer:
     """Packs the ids of whole texts as little-endian uint32.
 

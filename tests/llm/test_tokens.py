@@ -5,12 +5,13 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerlake.llm.bpe import Codec, encode_documents, read_ranks
+from ledgerlake.llm.bpe import Codec, StepTable, encode_documents, read_ranks
 from ledgerlake.llm.packing import PATTERN, Packer, pack_documents, pack_sizes
 from tests.llm.helpers import ODD_TEXTS, VOCABULARY, documents
 
@@ -30,6 +31,24 @@ def test_encoding_equals_the_library_and_decodes(text):
     assert "".join(OWN.decode_stream(ids)) == text
 
 
+def test_texts_encoded_together_equal_the_library():
+    """Long pieces, spaces in a row and NULL among short texts, with every word seen twice."""
+    random = np.random.default_rng(3)
+    letters = ["".join(random.choice(list("etaoinshé"), n)) for n in (63, 64, 65, 1023, 1024, 5000)]
+    texts = [*ODD_TEXTS, *letters, "=" * 3000, "a" * 2500, "x\u2003 y\x85 z", "two  spaces " * 50, " ".join(letters)] * 2
+    assert Codec(RANKS).encode_all(pa.array(texts, pa.string())).to_pylist() == [LIBRARY.encode_ordinary(t or "") for t in texts]
+    assert OWN.encode_all(pa.array([], pa.string())).to_pylist() == []
+
+
+@given(st.lists(st.integers(0, 300), unique=True))
+def test_step_table_keeps_what_it_is_given(keys):
+    table = StepTable(4)
+    for some in np.array_split(np.array(keys, "i8"), 3):
+        table.add(some, some * 2)
+    asked = np.arange(301)
+    assert table.find(asked).tolist() == [2 * k if k in set(keys) else -1 for k in asked.tolist()]
+
+
 with open(VOCABULARY.replace(".tiktoken", ".json"), encoding="utf-8") as f:
     PACKER = Packer(f.read())
 TOKENIZER = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
