@@ -41,13 +41,13 @@ SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "
 # Entries kept by each lazily filled table before it starts afresh.
 MAX_STEPS = 1_000_000
 MAX_PAIRS = 500_000
-MAX_WORDS = 400_000
+MAX_WORDS = 100_000
 # Pieces of at most this many bytes are encoded together; a longer one on its own.
 SHORT = 64
 # Bytes of a long piece read between two looks at what is certain.
 STRIDE = 1024
 # Bytes of the texts that are encoded together.
-SLICE = 1 << 23
+SLICE = 1 << 21
 # Tokens that go through the decoder at a time.
 BLOCK = 4096
 ROOT = 0
@@ -174,7 +174,10 @@ class Transducer:
         return fits
 
     def _forget(self) -> None:
-        """Start with the first state alone: nothing is growing, no token came before."""
+        """Start with the first state alone: nothing is growing, no token came before.
+
+        A growing token is held as one number: its node, then the token before it.
+        """
         self.states = [((), START)]
         self.number = {self.states[0]: 0}
         self.steps = StepTable(2 * MAX_STEPS)
@@ -184,17 +187,18 @@ class Transducer:
         and the next state, shifted by a byte (lower half)."""
         growing, last = self.states[key >> 8]
         token, grown = None, []
-        for node, before in (*growing, (ROOT, last)):
-            node = self.children.get(node << 8 | key & 255)
+        for entry in (*growing, ROOT << 32 | last):
+            node = self.children.get(entry >> 32 << 8 | key & 255)
             if node is None:
                 continue
+            before = entry & 0xFFFFFFFF
             end = self.token.get(node)
             if token is None and end is not None:
                 fits = self.neighbours.get(before << 32 | end)
                 if fits or fits is None and self._fits(before, end):
                     token = end
             if node in self.inner:
-                grown.append((node, before))
+                grown.append(node << 32 | before)
         state = (tuple(grown), token)
         number = self.number.setdefault(state, len(self.states))
         if number == len(self.states):
