@@ -39,7 +39,7 @@ SPLIT = regex.compile(
 # White space before a space: the only place where a cut before a space could split a piece.
 SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "
 # Entries kept by each lazily filled table before it starts afresh.
-MAX_STEPS = 1_000_000
+MAX_STEPS = 500_000
 MAX_PAIRS = 500_000
 MAX_WORDS = 100_000
 # Pieces of at most this many bytes are encoded together; a longer one on its own.
