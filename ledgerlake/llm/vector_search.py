@@ -59,7 +59,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     n_vectors, n_queries = vectors.count(), queries.count()
     blocks = [max(1, -(-n_vectors // VECTOR_BLOCK)), max(1, -(-n_queries // QUERY_BLOCK))]
-    block = [F.pmod(F.xxhash64("vec_id", F.lit(side)), F.lit(n)).alias(f"b{side}") for side, n in enumerate(blocks)]
+    # Both sides hold block numbers as int: equal numbers of other types may go to different partitions.
+    block = [F.pmod(F.xxhash64("vec_id", F.lit(side)), F.lit(n)).cast("int").alias(f"b{side}") for side, n in enumerate(blocks)]
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(f"b{side}") for side, n in enumerate(blocks)]
     left = vectors.select("vec_id", "vector", block[0], every[1]).groupBy("b0", "b1")
     right = queries.select("vec_id", "vector", every[0], block[1]).groupBy("b0", "b1")

@@ -7,7 +7,7 @@ import gzip
 import numpy as np
 import pytest
 
-from ledgerlake.llm import warc
+from ledgerlake.llm import vector_search, warc
 from ledgerlake.llm.vector_search import nearest_vectors, top_k
 from tests.llm.helpers import write_table
 
@@ -51,6 +51,22 @@ def test_search_equals_brute_force(spark, tmp_path):
     assert {tuple(r) for r in nearest_vectors(spark, folder).collect()} == expected
 
 
+def test_blocks_meet_in_any_partition(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 20)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 30)
+    rows = np.random.default_rng(3).integers(-9, 10, (200, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, vector array<long>")
+    scores = rows @ rows.T
+    best = {q: [i for i in np.lexsort((np.arange(200), -scores[q])) if i != q][:5] for q in range(200)}
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    try:
+        found = {tuple(r) for r in top_k(vectors, vectors, 5).collect()}
+    finally:
+        spark.conf.unset(merged)
+    assert found == {(q, rank, i, scores[q, i]) for q, own in best.items() for rank, i in enumerate(own, 1)}
+
+
 def test_search_with_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, top_k(few, few).collect())) == [(1, 1, 2, 11), (2, 1, 1, 11)]
