@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ledgerlake.operators import conform_case, dedup_by_key, find_orphans, flag_exists, skew_safe_join, survivor_order
+from ledgerlake.operators import conform_case, dedup_by_key, dedup_stored, find_orphans, flag_exists, skew_safe_join, survivor_order
 from ledgerlake.operators import cleansing as C
 from ledgerlake.operators.constraints import ConstraintViolation, enforce_schema
 from ledgerlake.operators.joins import hot_keys
@@ -87,3 +87,15 @@ def test_dedup_survivor_is_smallest_with_nulls_last(spark):
     df = spark.createDataFrame([("K", None, "b"), ("K", "a", None), ("K", "a", "c")], "k string, x string, y string")
     row = dedup_by_key(df, "k", survivor_order(["x", "y"])).first()
     assert (row.x, row.y) == ("a", "c")
+
+
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_only_repeated_keys_are_compared(spark, max_broadcast):
+    rows = [(f"K{i}", str(i), None) for i in range(50)] + [("K1", "0", "b"), ("K1", "0", None), ("K2", None, "a"), ("K2", None, "a")]
+    df = spark.createDataFrame(rows, "k string, x string, y string")
+    order = survivor_order(["x", "y"])
+    found = dedup_stored(df, "k", order, max_broadcast)
+    assert sorted(map(str, found.collect())) == sorted(map(str, dedup_by_key(df, "k", order).collect()))
+    assert found.count() == 50 and ("K1", "0", "b") in map(tuple, found.collect())
+    # Rows whose key occurs once take a path of their own, without a window.
+    assert ("LeftAnti" in found._jdf.queryExecution().toString()) == (max_broadcast > 0)
