@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import date_from_key
 from ledgerlake.plans.questions import in_calendar
 from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.sources.sinks import materialize, scratch_root
 
 
 class ScoredModel(NamedTuple):
@@ -60,6 +61,11 @@ def _category(c: str) -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim(c)), F.lit("")), F.lit("unknown"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written once: fitting reads its rows several times."""
+    return materialize(df, scratch_root(df.sparkSession))
+
+
 def _probability(df: DataFrame) -> DataFrame:
     return df.withColumn("_p", vector_to_array("probability")[1])
 
@@ -97,7 +103,7 @@ def loan_default_scoring(wh: Warehouse) -> ScoredModel:
     """Fit default on closed loans (Paid Off or Defaulted); score Active loans."""
     features, numeric = _with_missing_flags(loan_features(wh), LOAN_NUMERIC)
     status = F.lower(F.col("loan_status"))
-    features = features.withColumns({f"{c}_cat": _category(c) for c in ("loan_type", "employment_status")})
+    features = _stored(features.withColumns({f"{c}_cat": _category(c) for c in ("loan_type", "employment_status")}))
     closed = features.filter(status.isin("defaulted", "paid off")).withColumn("label", (status == "defaulted").cast("double"))
     model = _pipeline(numeric, ["loan_type_cat", "employment_status_cat"]).fit(closed)
     active = features.filter(status == "active")
@@ -166,6 +172,7 @@ def customer_churn_propensity(wh: Warehouse, months: int = 6) -> ScoredModel:
     )
     training = past.join(later, "CustomerKey", "left").withColumn("label", F.col("_active_after").isNull().cast("double"))
     training, numeric = _with_missing_flags(training, CHURN_NUMERIC)
+    training = _stored(training)
     model = _pipeline(numeric, []).fit(training)
     current, _ = _with_missing_flags(customer_snapshot(wh, facts, reference, months), CHURN_NUMERIC)
     scored = _probability(model.transform(current)).select(
