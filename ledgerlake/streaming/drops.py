@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.operators import dedup_by_key
 from ledgerlake.plans.silver import clean_transactions
 from ledgerlake.sources.drop_lines import LINES_SCHEMA, parse_drop_lines
-from ledgerlake.sources.sinks import materialize
+from ledgerlake.sources.sinks import materialize, scratch_root
 
 # Records that arrive more days after their date than this do not count in daily totals.
 LATE_DAYS = 7
@@ -48,14 +48,14 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(f"{source_dir.rstrip('/')}/extract_lines*.parquet")
 
 
-def clean_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_batch(lines: DataFrame, stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(records, quarantine)`` of one batch of lines.
 
     Records are cleaned by the transactions rules without CONFORM and carry
     their arrival columns; quarantine rows have ``file_name, line_no, line,
-    reason``.
+    reason``.  With ``stage_path`` (a fresh folder) lines are parsed once into it.
     """
-    parsed = parse_drop_lines(lines, with_line=True)
+    parsed = parse_drop_lines(lines, stage_path, with_line=True)
     cleaned = clean_transactions(parsed.records, None)
     null_keys = cleaned.filter(F.col("transaction_id").isNull()).select(
         "file_name", "line_no", "line", F.lit("missing transaction_id").alias("reason")
@@ -84,7 +84,10 @@ def write_batch(sink_dir: str):
     """The ``foreachBatch`` function landing one micro-batch idempotently."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        records, quarantine = clean_batch(batch)
+        # Records are read several times below, so each line is parsed and cleaned once before.
+        root = scratch_root(batch.sparkSession)
+        records, quarantine = clean_batch(batch, f"{root}/parsed")
+        records = materialize(records, f"{root}/records")
         _batch_extremes(records).write.mode("overwrite").parquet(f"{sink_dir}/records/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{sink_dir}/quarantine/batch_id={batch_id}")
 
