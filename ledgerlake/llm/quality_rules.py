@@ -2,8 +2,8 @@
 that finds documents whose statistics are unusual.
 
 Random splits isolate an unusual row after fewer steps than a usual one.  How
-short a path may be is calibrated on documents labelled clean, of which a fixed
-share passes.
+short a path may be is calibrated on all documents labelled clean, of which a
+fixed share passes.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import table, text_or_empty
+from ledgerlake.llm.tables import stage, table, text_or_empty
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-# About this many documents grow the forest, and as many labelled ones set its threshold.
-SAMPLE = 20_000
+# Every document that passes the fixed limits helps to grow one of these trees.
 TREES = 100
-# Rows that each tree splits.
-TREE_ROWS = 256
+# Splits above a leaf at most, which bounds the forest however many documents there are.
+DEPTH = 8
+# Decimals of a score, which bound the number of different ones.
+DIGITS = 5
 # Share of the documents labelled clean that pass the forest.
 CLEAN_SHARE = 0.993
 SEED = 1
@@ -83,7 +85,7 @@ def measure(text: str) -> list[float]:
 
 def grow(rows: np.ndarray, rng: np.random.Generator) -> list[tuple[int, float, int, float]]:
     """A tree as nodes (feature or -1, split, left child, path length); the right child follows the left."""
-    limit, nodes, todo = int(np.ceil(np.log2(max(2, len(rows))))), [(-1, 0.0, 0, 0.0)], [(0, rows, 0)]
+    limit, nodes, todo = min(DEPTH, int(np.ceil(np.log2(max(2, len(rows)))))), [(-1, 0.0, 0, 0.0)], [(0, rows, 0)]
     while todo:
         at, own, depth = todo.pop()
         low, high = own.min(axis=0), own.max(axis=0)
@@ -115,7 +117,7 @@ def anomaly(forest: list[list[tuple]], rows: np.ndarray) -> np.ndarray:
             go = at[inner]
             at[inner] = left[go] + (rows[inner, feature[go]] > split[go])
         total += path[at]
-    return 2.0 ** (-total / len(forest) / max(1e-9, usual_path(TREE_ROWS)))
+    return 2.0 ** (-total / len(forest) / usual_path(2**DEPTH))
 
 
 def base_failed(stats: np.ndarray) -> np.ndarray:
@@ -136,22 +138,32 @@ def apply_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array([measure(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    def features(found: DataFrame) -> np.ndarray:
-        """Those of rows that pass the fixed limits, in a fixed order."""
-        rows = np.array([r.m for r in found.orderBy("m").collect()], float).reshape(-1, len(STATS) + FEATURES)
-        return rows[~base_failed(rows), len(STATS) :]
-
-    texts = docs.select(F.col(key).alias("doc_id"), text_or_empty(text).alias("text"))
-    some = lambda df: df.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, df.count() // SAMPLE))) == 0)
-    clean = some(labels.filter("quality = 1").select("doc_id"))
-    # A bounded number of ids, so the texts stay where they are.
-    clean = features(texts.join(F.broadcast(clean), "doc_id", "left_semi").select(measured("text").alias("m")))
-    rows = features(some(texts).select(measured("text").alias("m")))
-    forest, limit = [], 1.0
-    if len(rows) and len(clean):
-        rng = np.random.default_rng(SEED)
-        forest = [grow(rows[rng.choice(len(rows), min(TREE_ROWS, len(rows)), replace=False)], rng) for _ in range(TREES)]
-        limit = float(np.quantile(anomaly(forest, clean), CLEAN_SHARE, method="higher"))
+    def scores(features: np.ndarray, forest: list) -> np.ndarray:
+        return anomaly(forest, features).round(DIGITS)
+
+    # Stored before the filter, which would measure each text again.
+    found = stage(docs.select(F.col(key).alias("doc_id"), measured(text_or_empty(text)).alias("m")))
+    usable = found.filter("m[0] >= 20 AND 100 * m[4] <= 30 * m[0]").select("doc_id", F.slice("m", len(STATS) + 1, FEATURES).alias("f"))
+    seed = SEED
+
+    def tree(rows: pd.DataFrame) -> pd.DataFrame:
+        own = np.array(sorted(map(tuple, rows.f)))
+        nodes = grow(own, np.random.default_rng([seed, int(rows.tree.iloc[0])]))
+        return pd.DataFrame({"tree": rows.tree.iloc[0], "nodes": [[list(map(float, n)) for n in nodes]]})
+
+    dealt = usable.select("f", F.pmod(F.xxhash64("doc_id"), F.lit(TREES)).alias("tree"))
+    trees = dealt.groupBy("tree").applyInPandas(tree, "tree long, nodes array<array<double>>").collect()
+    forest, limit = [[(int(f), s, int(left), path) for f, s, left, path in r.nodes] for r in sorted(trees)], 1.0
+
+    @F.arrow_udf("double")
+    def scored(features: pa.Array) -> pa.Array:
+        return pa.array(scores(np.array(features.to_pylist(), float).reshape(-1, FEATURES), forest))
+
+    if forest:
+        clean = usable.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi").select(scored("f").alias("s"))
+        limit = clean.agg(F.expr(f"percentile_disc({CLEAN_SHARE}) WITHIN GROUP (ORDER BY s)")).first()[0]
+        # Without any clean document to go by, only the fixed limits reject.
+        forest, limit = (forest, limit) if limit is not None else ([], 1.0)
 
     kinds = pa.struct([*((c, pa.int64()) for c in STATS), ("base_failed", pa.bool_()), ("kept", pa.bool_())])
 
@@ -160,7 +172,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         found = np.array([measure(t.as_py()) for t in texts], float).reshape(len(texts), -1)
         stats = found[:, : len(STATS)].astype("i8")
         failed = base_failed(stats)
-        kept = ~failed & (anomaly(forest, found[:, len(STATS) :]) <= limit if forest else True)
+        kept = ~failed & (scores(found[:, len(STATS) :], forest) <= limit if forest else True)
         return pa.StructArray.from_arrays([*map(pa.array, stats.T), pa.array(failed), pa.array(kept)], fields=list(kinds))
 
     return docs.select(F.struct("*").alias("row"), judged(text_or_empty(text)).alias("v")).select("row", "v.*")
