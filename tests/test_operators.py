@@ -75,6 +75,18 @@ def test_flag_and_orphans(spark):
     assert [r.k for r in find_orphans(child, parent, "k").collect()] == ["B"]
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_flag_leaves_rows_in_place(spark, tmp_path, max_broadcast):
+    child = [("A", 1), ("B", 2), (None, 3), ("A", 4), ("C", 5)]
+    spark.createDataFrame(child, "k string, v int").write.parquet(str(tmp_path / "child"))
+    stored = spark.read.parquet(str(tmp_path / "child"))
+    parent = spark.createDataFrame([("A",), ("A",), ("C",), (None,)], "k string")
+    found = flag_exists(stored, parent, "k", "found", source=stored, max_broadcast=max_broadcast)
+    assert sorted((r.v, r.k, r.found) for r in found.collect()) == [(v, k, k in ("A", "C")) for k, v in child]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in plan) == (max_broadcast > 0)
+
+
 def test_conform_takes_smallest_spelling(spark):
     df = spark.createDataFrame([("online",), ("Online",), ("ONLINE",), (None,), ("Branch",), ("",)], "c string")
     want = sorted(["ONLINE", "ONLINE", "ONLINE", "None", "Branch", ""])
