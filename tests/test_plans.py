@@ -46,6 +46,14 @@ def test_filter_reaches_the_scan(wh):
     assert "PushedFilters: [IsNotNull(ResolutionDays)]" in plan
 
 
+def test_reports_do_not_sort_the_transaction_fact(spark, sf001, wh):
+    session = Warehouse(spark, sf001, keyed_views=True)
+    facts = session.fact_transactions
+    assert "gold/FactTransactions" not in session._tables and "rangepartitioning" not in _plan(facts)
+    stored = wh.fact_transactions.drop("TransactionKey")
+    assert facts.columns == stored.columns and facts.exceptAll(stored).isEmpty() and stored.exceptAll(facts).isEmpty()
+
+
 def test_dedup_thins_rows_before_the_shuffle(spark, sf001):
     from ledgerlake.plans.silver import dedup_raw
     from ledgerlake.sources.extracts import read_extract
