@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.near_duplicates import HASHES, mix
-from ledgerlake.llm.tables import join_counted, stage, table, text_or_empty
+from ledgerlake.llm.tables import join_counted, split_matching, stage, table, text_or_empty
 
 WINDOW = 50
 GROUP = 8
@@ -172,7 +172,8 @@ def removed_words(texts: DataFrame, window: int) -> DataFrame:
     spans = F.collect_list(F.struct("key", "content", "contents", "one.start", "one.end")).alias("spans")
     needed = stage(needed.groupBy(F.col("one.id").alias("id"), F.col("one.hash").alias("hash")).agg(spans))
     zipped = F.explode(F.arrays_zip("spans", pack("text", "spans").alias("words"))).alias("p")
-    strings = stage(texts.join(needed, ["id", "hash"]).dropDuplicates(["id", "hash"]).select(F.col("id").alias("first"), zipped).select("first", "p.spans.*", "p.words"))
+    asked, _ = split_matching(texts, needed, ["id", "hash"])
+    strings = stage(asked.join(needed, ["id", "hash"]).dropDuplicates(["id", "hash"]).select(F.col("id").alias("first"), zipped).select("first", "p.spans.*", "p.words"))
     later = later_windows(strings, window)
 
     decided = contents.join(later, ["key", "content"], "left").filter("one.id < last OR later IS NOT NULL")
@@ -198,15 +199,20 @@ def drop_passages(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", te
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t.as_py() and without(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
 
-    docs = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"), text_or_empty(text).alias("text"))
-    spans = removed_words(docs.filter("id IS NOT NULL").select("id", "hash", "text"), window)
-    found = docs.join(spans, ["id", "hash"], "left")
+    docs = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    whole = F.coalesce(F.col("row")[text], F.lit(""))
+    spans = removed_words(docs.filter("id IS NOT NULL").select("id", "hash", whole.alias("text")), window)
+    # Only documents that lose words move to their spans.
+    found, intact = split_matching(docs, spans, ["id", "hash"])
+    found = found.join(spans, ["id", "hash"], "left")
+    if intact is not None:
+        found = found.unionByName(intact, allowMissingColumns=True)
     changed = F.col("spans").isNotNull()
-    kept = F.when(changed, cut(F.when(changed, F.col("text")), "spans")).otherwise(F.col("row")[text])
+    kept = F.when(changed, cut(F.when(changed, whole), "spans")).otherwise(F.col("row")[text])
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
         F.col("row").withField(f"`{text}`", kept).alias("row"),
-        F.regexp_count("text", F.lit(r"[^ \t-\r]+")).cast("long").alias("n_words"),
+        F.regexp_count(whole, F.lit(r"[^ \t-\r]+")).cast("long").alias("n_words"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
     )
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.sinks import materialize, scratch_root
 
+# Most keys that are broadcast, as 8-byte hashes; their number is counted first.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``sf_dir``."""
@@ -22,6 +25,19 @@ def stage(df: DataFrame) -> DataFrame:
     return materialize(df, scratch_root(df.sparkSession))
 
 
+def split_matching(big: DataFrame, small: DataFrame, keys: list[str], max_broadcast: int = MAX_BROADCAST_KEYS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``big`` that may have a match in ``small``, and those that have none.
+
+    Hashes of the keys of ``small``, a stored table, are broadcast, so that wide rows
+    without a match need not move.  Over ``max_broadcast`` of them, all rows may match.
+    """
+    if small.count() > max_broadcast:
+        return big, None
+    codes = F.broadcast(small.select(F.xxhash64(*keys).alias("_code")))
+    coded = big.withColumn("_code", F.xxhash64(*keys))
+    return coded.join(codes, "_code", "left_semi").drop("_code"), coded.join(codes, "_code", "left_anti").drop("_code")
+
+
 def text_or_empty(column: str = "text"):
     """The text column with NULL read as an empty text."""
     return F.coalesce(F.col(column), F.lit(""))
