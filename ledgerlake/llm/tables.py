@@ -49,9 +49,14 @@ def join_counted(big: DataFrame, small: DataFrame, keys: list[str], how: str = "
     ``small[count]`` says how many rows of ``big`` hold the key.  Keys with
     more than a thousandth of them, at most a thousand keys, are broadcast, so
     their rows stay where they are; the others are too small to burden a task.
-    Both inputs are read more than once: pass stored tables.  ``how`` is
-    ``inner`` or ``left``.
+    Without such keys this is a plain join.  Both inputs are read more than
+    once: pass stored tables.  ``how`` is ``inner`` or ``left``.
     """
-    hot = F.broadcast(small.filter(F.col(count) * 1000 > big.count()))
-    rest = big.join(hot, keys, "left_anti").join(small, keys, how)
-    return big.join(hot, keys).unionByName(rest)
+    code = F.xxhash64(*keys)
+    hot = [r[0] for r in small.filter(F.col(count) * 1000 > big.count()).select(code).collect()]
+    if not hot:
+        return big.join(small, keys, how)
+    # Keys that share the hash of a frequent one go along with it on both sides.
+    frequent = code.isin(hot)
+    stay = big.filter(frequent).join(F.broadcast(small.filter(frequent)), keys, how)
+    return stay.unionByName(big.filter(~frequent).join(small.filter(~frequent), keys, how))
