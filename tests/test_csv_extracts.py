@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerlake.functions.numbers import parse_decimal, parse_int
+from ledgerlake.sources.drop_lines import split_csv_line
 from ledgerlake.sources.extracts import csv_ingest
 
 
@@ -35,3 +38,14 @@ def test_a_line_that_repeats_the_header_is_kept(spark, tmp_path):
     rows, rejected = csv_ingest(spark, str(folder), "branches")
     assert sorted(r.branch_id for r in rows.collect()) == ["B1", "branch_id", "branch_id"]
     assert [tuple(r)[1:] for r in rejected.collect()] == [("", "expected 5 fields, found 1")]
+
+
+def test_lines_without_a_quote_are_cut_at_their_commas(spark):
+    # Made-up lines; the last one's quotes stand inside fields, where they are plain text.
+    lines = ["a,,c", "", ",", 'a,"b,""c""",d', 'a"b,c"']
+    split = spark.createDataFrame([(x,) for x in lines], "line string").select("line", *[c.alias(n) for c, n in zip(split_csv_line(F.col("line")), ("fields", "ok"))])
+    assert {r.line: (r.fields, r.ok) for r in split.collect()} == {
+        "a,,c": (["a", "", "c"], True), "": ([""], True), ",": (["", ""], True), 'a,"b,""c""",d': (["a", 'b,"c"', "d"], True), 'a"b,c"': (['a"b', 'c"'], True),
+    }
+    # The pattern for quoted fields takes far longer than cutting a line.
+    assert "split(line" in split._jdf.queryExecution().optimizedPlan().toString()
