@@ -40,9 +40,9 @@ def customer_rollups(wh: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total_accounts"), F.sum("current_balance").alias("total_balance"))
     )
     txns = (
-        wh.fact_transactions.filter(F.col("CustomerKey").isNotNull())
+        wh.account_totals.filter(F.col("CustomerKey").isNotNull())
         .groupBy("CustomerKey")
-        .agg(F.count(F.lit(1)).alias("total_transactions"), F.sum("Amount").alias("total_transaction_amount"))
+        .agg(F.sum("n").alias("total_transactions"), F.sum("amount").alias("total_transaction_amount"))
     )
     loans = (
         wh.fact_loans.filter(F.col("CustomerKey").isNotNull())
@@ -98,11 +98,9 @@ def customer_summary(wh: Warehouse, as_reported: bool = False) -> DataFrame:
 def branch_rollups(wh: Warehouse) -> DataFrame:
     """Per branch: accounts, transactions on its accounts, complaints."""
     accounts = wh.dim_account.select("AccountKey", "BranchKey")
-    per_account = wh.fact_transactions.groupBy("AccountKey").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("Amount").alias("amount")
-    )
     txns = (
-        per_account.join(accounts, "AccountKey", "inner")
+        wh.account_totals.select("AccountKey", "n", "amount")
+        .join(accounts, "AccountKey", "inner")
         .filter(F.col("BranchKey").isNotNull())
         .groupBy("BranchKey")
         .agg(F.sum("n").alias("total_transactions"), F.sum("amount").cast(_MONEY).alias("total_transaction_amount"))

@@ -117,9 +117,12 @@ def _repeated_ids(df: DataFrame, key: str) -> Column:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.count(F.lit(1))).scalar()
 
 
-def _dangling(child: DataFrame, parent: DataFrame, key: str) -> Column:
-    """Child rows whose key has no parent; counted per key first, so a hot key is one row."""
-    counts = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def _dangling(child: DataFrame, parent: DataFrame, key: str, rows: Column | None = None) -> Column:
+    """Child rows whose key has no parent; counted per key first, so a hot key is one row.
+
+    ``rows`` is the number of rows that each row of ``child`` stands for.
+    """
+    counts = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum(F.lit(1) if rows is None else rows).alias("n"))
     return counts.join(parent.select(key), key, "left_anti").select(F.sum("n")).scalar()
 
 
@@ -139,8 +142,8 @@ def assertion_checks(wh: Warehouse) -> list[DataFrame]:
         _check(wh, "T2", "unique_accounts", _repeated_ids(wh.silver("accounts"), "account_id")),
         _check(wh, "T3", "unique_transactions", _repeated_ids(wh.silver("transactions"), "transaction_id")),
         _check(wh, "T4", "no_row_growth", F.greatest(customers_growth, F.lit(0))),
-        _check(wh, "T5", "transaction_customers_exist", _dangling(wh.fact_transactions, wh.dim_customer, "CustomerKey")),
-        _check(wh, "T6", "transaction_accounts_exist", _dangling(wh.fact_transactions, wh.dim_account, "AccountKey")),
+        _check(wh, "T5", "transaction_customers_exist", _dangling(wh.account_totals, wh.dim_customer, "CustomerKey", F.col("n"))),
+        _check(wh, "T6", "transaction_accounts_exist", _dangling(wh.account_totals, wh.dim_account, "AccountKey", F.col("n"))),
         _check(wh, "T7", "complaint_branches_exist", _dangling(wh.fact_complaints, wh.dim_branch, "BranchKey")),
         _check(wh, "T8", "interest_rate_bounds", _count(wh.dim_loan.filter(rate.isNotNull() & ~rate.between(0, 100)))),
         _check(wh, "T9", "resolution_days_non_negative", _count(wh.fact_complaints.filter(F.col("ResolutionDays") < 0))),
