@@ -30,7 +30,7 @@ from ledgerlake.plans import marts, profiling, quality
 from ledgerlake.plans.warehouse import DEFAULT_AS_OF, DEFAULT_LOADED_AT, GOLD_TABLES, Warehouse
 from ledgerlake.schemas import ENTITIES, KEYS
 from ledgerlake.sources.extracts import csv_ingest, read_extract
-from ledgerlake.sources.sinks import fs_path, publish_views, remove_own_folder, write_if_empty
+from ledgerlake.sources.sinks import COMPRESSION, fs_path, publish_views, remove_own_folder, write_if_empty
 
 LOAD_ORDER = ("branches", "customers", "accounts", "transactions", "loans", "complaints")
 GOLD_KEYS = {
@@ -78,7 +78,7 @@ def _land_bronze(spark: SparkSession, source_dir: str, root: str, source_format:
         else:
             raw = read_extract(spark, source_dir, entity)
         target = f"{root}/bronze/{entity}"
-        raw.write.mode("overwrite").parquet(target)
+        raw.write.mode("overwrite").parquet(target, compression=COMPRESSION)
         rows.append(("bronze", entity, spark.read.parquet(target).count(), held_back))
     return rows
 

@@ -93,6 +93,8 @@ def test_conform_takes_smallest_spelling(spark):
     assert sorted(map(str, (r.c for r in conform_case(df, ["c"]).collect()))) == want
     # Past the broadcast bound the same map is applied through salted buckets.
     assert sorted(map(str, (r.c for r in conform_case(df, ["c"], max_broadcast=0).collect()))) == want
+    # The map is read as it was stored for counting, not built again.
+    assert "Aggregate" not in conform_case(df, ["c"])._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_dedup_survivor_is_smallest_with_nulls_last(spark):

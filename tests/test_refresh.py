@@ -22,6 +22,10 @@ def test_rerun_gives_equal_tables(spark, sf001, scratch):
     assert _snapshot(spark, root, "gold", ["DimCustomer", "FactTransactions", "FactComplaints"]) == gold
     assert spark.read.parquet(f"{root}/reports/assertions").filter("passed").count() == 10
     assert spark.table("customer_summary").count() > 0
+    # Every layer is written in the compact codec.
+    for table in ("bronze/transactions", "silver/transactions", "gold/FactTransactions"):
+        files = spark.read.parquet(f"{root}/{table}").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
 def test_failed_validation_leaves_previous_tables(spark, sf001, scratch, monkeypatch):
